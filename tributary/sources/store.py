@@ -133,6 +133,22 @@ class VersionedTable:
         log.info("committed %s", target)
         return target
 
+    def stage(self, df: DataFrame) -> str:
+        """Write ``df`` to a hidden staging folder of this table; see :meth:`publish`."""
+        target = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+        return target
+
+    def publish(self, staged: str) -> str:
+        """Make a staged write the newest version with one rename."""
+        numbers = self._numbers(committed_only=False)
+        target = self.version_path((numbers[-1] + 1) if numbers else 1)
+        fs, src = _fs(self.spark, staged)
+        _, dst = _fs(self.spark, target)
+        if not fs.rename(src, dst):
+            raise OSError(f"could not publish {staged} as {target}")
+        return target
+
     def commit_and_read(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit ``df`` and return the committed data read back."""
         path = self.commit(df, partition_by)
