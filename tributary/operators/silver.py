@@ -86,14 +86,20 @@ def enrich(orders: DataFrame, customers: DataFrame, key: str = "customerid") ->
     ).drop("_cid", "_cname", "_cregion")
 
 
-def conform_orders(log: DataFrame, customers: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Raw order rows as current-state order rows, enriched with the customer."""
+def conform_orders(
+    log: DataFrame, customers: DataFrame, run_ts: dt.datetime, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Raw order rows as current-state order rows, enriched with the customer.
+
+    ``extra`` log columns are carried through after the standard columns.
+    """
     shaped = log.select(
         F.col("OrderID").alias("orderid"),
         F.col("CustomerID").alias("customerid"),
         F.col("OrderDate").alias("orderdate"),
         F.coalesce(F.col("TotalAmount"), F.lit(0.0)).alias("totalamount"),
         F.col("_event_timestamp").alias("event_timestamp"),
+        *[F.col(c) for c in extra],
     )
     enriched = enrich(shaped, customers)
     return enriched.select(
@@ -105,6 +111,7 @@ def conform_orders(log: DataFrame, customers: DataFrame, run_ts: dt.datetime) ->
         "customer_region",
         "event_timestamp",
         stamp(run_ts).alias("processing_timestamp"),
+        *extra,
     )
 
 
@@ -156,3 +163,43 @@ def merge_counts(batch: DataFrame, target: DataFrame, batch_key: str, target_key
         F.count_if(F.col("_in_batch") & F.col("_in_target").isNull()).alias("inserted"),
         F.count_if(F.col("_in_target") & F.col("_in_batch").isNull()).alias("unchanged"),
     )
+
+
+# Ordering kept beside current-state rows while changes are applied in
+# several batches, so that a later batch holding an older change cannot
+# overwrite a newer one.  Rows that predate tracking carry nulls and lose.
+STATE_ORDER = ("_seq", "event_timestamp", "_file")
+
+
+def merge_latest(state: DataFrame, batch: DataFrame, key: str, order: Sequence[str] = STATE_ORDER) -> DataFrame:
+    """Upsert where, per key, the row with the larger ``order`` wins.
+
+    Both sides carry the order columns.  Implemented as a union and a
+    partially aggregated ``max_by``, so it needs no join and is idempotent:
+    merging the same batch twice gives the same table.
+    """
+    for column in order:
+        if column not in state.columns:
+            state = state.withColumn(column, F.lit(None).cast(batch.schema[column].dataType))
+    return latest_per_key(state.unionByName(batch.select(*state.columns)), key, order=order)
+
+
+def order_batch(log: DataFrame, customers: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
+    """The last change per order, conformed and enriched: a merge batch.
+
+    Reducing to one row per order happens before the customer join, so the
+    join sees each order once.
+    """
+    latest = latest_per_key(log, "OrderID")
+    extra = ("_seq", "_file") if keep_order else ()
+    return conform_orders(latest, customers, run_ts, extra=extra)
+
+
+def product_batch(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The last change per product, conformed."""
+    return conform_products(latest_per_key(log, "ProductID"), run_ts)
+
+
+def customer_batch(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The last change per customer, conformed."""
+    return conform_customers(latest_per_key(log, "CustomerID"), run_ts)
