@@ -115,7 +115,7 @@ def conform_orders(
     )
 
 
-def conform_products(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def conform_products(log: DataFrame, run_ts: dt.datetime, extra: Sequence[str] = ()) -> DataFrame:
     """Raw product rows as current-state rows: price 0 and stock 0 when null,
     stock truncated toward zero to an integer."""
     return log.select(
@@ -125,10 +125,11 @@ def conform_products(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.coalesce(F.col("StockLevel").try_cast("int"), F.lit(0)).alias("stocklevel"),
         F.col("_event_timestamp").alias("event_timestamp"),
         stamp(run_ts).alias("processing_timestamp"),
+        *extra,
     )
 
 
-def conform_customers(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def conform_customers(log: DataFrame, run_ts: dt.datetime, extra: Sequence[str] = ()) -> DataFrame:
     """Raw customer rows as current-state rows, values unchanged and without defaults."""
     return log.select(
         F.col("CustomerID").alias("customerid"),
@@ -136,6 +137,7 @@ def conform_customers(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.col("Region").alias("region"),
         F.col("_event_timestamp").alias("event_timestamp"),
         stamp(run_ts).alias("processing_timestamp"),
+        *extra,
     )
 
 
@@ -195,11 +197,13 @@ def order_batch(log: DataFrame, customers: DataFrame, run_ts: dt.datetime, keep_
     return conform_orders(latest, customers, run_ts, extra=extra)
 
 
-def product_batch(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def product_batch(log: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
     """The last change per product, conformed."""
-    return conform_products(latest_per_key(log, "ProductID"), run_ts)
+    extra = ("_seq", "_file") if keep_order else ()
+    return conform_products(latest_per_key(log, "ProductID"), run_ts, extra=extra)
 
 
-def customer_batch(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def customer_batch(log: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
     """The last change per customer, conformed."""
-    return conform_customers(latest_per_key(log, "CustomerID"), run_ts)
+    extra = ("_seq", "_file") if keep_order else ()
+    return conform_customers(latest_per_key(log, "CustomerID"), run_ts, extra=extra)
