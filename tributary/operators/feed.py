@@ -100,19 +100,20 @@ def decode_entity_images(changes: DataFrame, entity: str) -> DataFrame:
 
 def to_bronze(
     changes: DataFrame,
-    run_ts: dt.datetime,
+    run_ts: dt.datetime | Column,
     attributes: Mapping[str, T.DataType] | None = None,
 ) -> DataFrame:
     """Raw-log rows: kept records, metadata stamped with ``run_ts``, images decoded.
 
     Columns: ``_seq, _event_name, _event_timestamp, _table_name``, the decoded
     attributes, then the zero-padded ingest date ``year, month, day``.
-    Metadata columns always win over attributes of the same name.
+    Metadata columns always win over attributes of the same name.  ``run_ts``
+    may be a column, e.g. ``localtimestamp()`` for a per-micro-batch stamp.
     """
     attributes = dict(attributes or all_attributes())
     for name in ("_seq", "_event_name", "_event_timestamp", "_table_name", "year", "month", "day"):
         attributes.pop(name, None)
-    stamp = ts_literal(run_ts)
+    stamp = run_ts if isinstance(run_ts, Column) else ts_literal(run_ts)
     kept = filter_changes(changes).select(
         F.col("seq").alias("_seq"),
         F.col("event_name").alias("_event_name"),

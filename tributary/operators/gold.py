@@ -45,9 +45,20 @@ def daily_sales(orders: DataFrame, run_ts: dt.datetime, since: dt.date | None =
     distinct customers.  Orders without a date or with a null region are left
     out; ``''`` is a region of its own and regions compare exactly."""
     rows = dated_orders(orders, since).where(F.col("customer_region").isNotNull())
-    grouped = rows.groupBy("order_date", F.col("customer_region").alias("region")).agg(
+    return aggregate_daily(rows.withColumnRenamed("customer_region", "region"), run_ts)
+
+
+def aggregate_daily(rows: DataFrame, run_ts: dt.datetime, amount: str = "totalamount") -> DataFrame:
+    """Daily mart rows from rows with ``order_date``, ``region``, an amount and
+    ``customerid``: count, exact revenue, mean and distinct customers.
+
+    The distinct count is planned as a second aggregation level keyed on
+    (date, region, customer), so a customer with very many orders is
+    collapsed map-side before any shuffle.
+    """
+    grouped = rows.groupBy("order_date", "region").agg(
         F.count(F.lit(1)).alias("order_count"),
-        exact_sum(F.col("totalamount")).alias("total_revenue"),
+        exact_sum(F.col(amount)).alias("total_revenue"),
         F.count_distinct("customerid").alias("unique_customers"),
     )
     return grouped.select(
