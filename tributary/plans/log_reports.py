@@ -219,7 +219,7 @@ WITH c AS (
   FROM change_records
   WHERE event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL AND ({_entity_sql()}) = 'orders'
 )
-SELECT orderid, arg_max(status, seq) AS status, max(seq) AS last_seq, count(*) AS changes
+SELECT orderid, arg_max_null(status, seq) AS status, max(seq) AS last_seq, count(*) AS changes
 FROM c WHERE orderid IS NOT NULL GROUP BY orderid
 """
 
