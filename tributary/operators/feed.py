@@ -58,13 +58,19 @@ def with_routing(changes: DataFrame) -> DataFrame:
     )
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``seq``.  Copies are identical, so any copy may stand for it.
-
-    Planned as a hash aggregate keyed on ``seq`` with a map-side partial step,
-    so redelivery storms collapse before the shuffle.
+def distinct_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``seq``.  Copies are identical in every column, so any copy
+    may stand for it.
+
+    With ``columns`` the records are first reduced to those columns (``seq``
+    included) and deduplicated on all of them: a hash aggregate keyed on the
+    columns, combined map-side, so redelivery storms collapse before the
+    shuffle and unused columns (the large images) are never shuffled.
     """
-    return changes.dropDuplicates(["seq"])
+    if columns is None:
+        return changes.dropDuplicates(["seq"])
+    wanted = ["seq"] + [c for c in columns if c != "seq"]
+    return changes.select(*wanted).distinct()
 
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def decode_images(
 
 def decode_entity_images(changes: DataFrame, entity: str) -> DataFrame:
     """Distinct-seq records of ``entity`` with their new images decoded."""
-    records = distinct_changes(entity_changes(changes, entity))
+    records = distinct_changes(entity_changes(changes, entity), ["seq", "new_image"])
     return decode_images(records, ENTITY_ATTRIBUTES[entity])
 
 
@@ -159,7 +165,7 @@ def lag_micros() -> Column:
 
 def feed_lag_by_day(changes: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Volume, mean and maximum delay, and late records per table and arrival day."""
-    rows = distinct_changes(changes).select(
+    rows = distinct_changes(changes, ["source_arn", "created_at", "arrived_at"]).select(
         table_name("source_arn").alias("table_name"),
         F.to_date("arrived_at").alias("arrival_date"),
         lag_micros().alias("lag_us"),
@@ -202,7 +208,7 @@ def lag_quantiles(
     across partitions, so it never gathers a table's delays in one place.  Its
     rank error is at most ``1 / accuracy`` of the group size.
     """
-    rows = distinct_changes(changes).select(
+    rows = distinct_changes(changes, ["source_arn", "created_at", "arrived_at"]).select(
         table_name("source_arn").alias("table_name"), lag_seconds().alias("lag_s")
     )
     grouped = rows.groupBy("table_name").agg(
@@ -227,7 +233,7 @@ def busiest_keys(changes: DataFrame, top: int = 10) -> DataFrame:
     partial per-partition limit before the shuffle on ``entity``, so at most
     ``top`` candidates per partition and entity cross the network.
     """
-    routed = with_routing(distinct_changes(changes)).where(F.col("entity").isNotNull())
+    routed = with_routing(distinct_changes(changes, ["source_arn", "keys"])).where(F.col("entity").isNotNull())
     counts = routed.groupBy("entity", F.col("keys").alias("item_key")).agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -283,40 +289,53 @@ def image_value(image: Column, attribute: str, tag: str = "S") -> Column:
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """Order status changes between the old and new images of modify records."""
-    modifies = with_routing(distinct_changes(changes)).where(
+    modifies = with_routing(changes).where(
         (F.col("event_name") == "MODIFY")
         & F.col("old_image").isNotNull()
         & F.col("new_image").isNotNull()
         & (F.col("entity") == "orders")
     )
+    modifies = distinct_changes(
+        modifies.select(
+            "seq",
+            image_value(F.col("old_image"), "Status").alias("_old_status"),
+            image_value(F.col("new_image"), "Status").alias("_new_status"),
+        ),
+        ["_old_status", "_new_status"],
+    )
     pairs = modifies.select(
-        image_value(F.col("old_image"), "Status").alias("from_status"),
-        image_value(F.col("new_image"), "Status").alias("to_status"),
+        F.col("_old_status").alias("from_status"), F.col("_new_status").alias("to_status")
     ).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def price_changes(changes: DataFrame) -> DataFrame:
     """Product price changes seen in modify records, with the relative change."""
-    modifies = with_routing(distinct_changes(changes)).where(
+    modifies = with_routing(changes).where(
         (F.col("event_name") == "MODIFY")
         & F.col("old_image").isNotNull()
         & F.col("new_image").isNotNull()
         & (F.col("entity") == "products")
     )
-    prices = modifies.select(
-        image_value(F.col("keys"), "ProductID").alias("productid"),
-        "seq",
-        image_value(F.col("old_image"), "Price", "N").try_cast("double").alias("old_price"),
-        image_value(F.col("new_image"), "Price", "N").try_cast("double").alias("new_price"),
+    prices = distinct_changes(
+        modifies.select(
+            image_value(F.col("keys"), "ProductID").alias("productid"),
+            "seq",
+            image_value(F.col("old_image"), "Price", "N").try_cast("double").alias("old_price"),
+            image_value(F.col("new_image"), "Price", "N").try_cast("double").alias("new_price"),
+        ),
+        ["productid", "old_price", "new_price"],
     ).where(
         F.col("old_price").isNotNull()
         & F.col("new_price").isNotNull()
         & (F.col("old_price") != F.col("new_price"))
     )
-    return prices.withColumn(
-        "change",
-        F.when(F.col("old_price") != 0, F.col("new_price") / F.col("old_price") - F.lit(1.0)),
+    return prices.select(
+        "productid",
+        "seq",
+        "old_price",
+        "new_price",
+        F.when(F.col("old_price") != 0, F.col("new_price") / F.col("old_price") - F.lit(1.0)).alias("change"),
     )
 
 
@@ -383,8 +402,11 @@ def split_quarantine(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     flagged = changes.withColumn("_reasons", failed_checks())
     good = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-    bad = distinct_changes(flagged.where(F.size("_reasons") > 0))
-    reasons = bad.select(
-        "seq", F.explode("_reasons").alias("reason"), table_name("source_arn").alias("table_name")
+    bad = distinct_changes(
+        flagged.where(F.size("_reasons") > 0).select(
+            "seq", "_reasons", table_name("source_arn").alias("table_name")
+        ),
+        ["_reasons", "table_name"],
     )
+    reasons = bad.select("seq", F.explode("_reasons").alias("reason"), "table_name")
     return reasons, good

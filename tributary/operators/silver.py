@@ -145,11 +145,15 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key``: matches are replaced entirely
     (nulls included), other batch rows are inserted, nothing is deleted.
 
-    A null key never matches, so target rows with a null key survive.  The
-    batch must hold one row per key (see :func:`latest_per_key`).
+    Planned as one union and one keyed aggregate in which the batch side wins,
+    so the batch is computed once and each key meets at most two rows (the
+    batch holds one row per key, see :func:`latest_per_key`).  A null key
+    never matches, so target rows with a null key survive unchanged.
     """
-    survivors = target.join(batch.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    return survivors.unionByName(batch.select(*target.columns))
+    columns = target.columns
+    both = target.withColumn("_side", F.lit(0)).unionByName(batch.select(*columns).withColumn("_side", F.lit(1)))
+    merged = latest_per_key(both, key, order=("_side",), columns=columns)
+    return merged.select(*columns).unionByName(target.where(F.col(key).isNull()))
 
 
 def merge_counts(batch: DataFrame, target: DataFrame, batch_key: str, target_key: str) -> DataFrame:

@@ -38,7 +38,7 @@ WHERE event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL
 
 def extract_table_name(spark: SparkSession, tables: str) -> DataFrame:
     """Source table name and routed entity of every distinct change."""
-    changes = ops.distinct_changes(change_records(spark, tables).select("seq", "source_arn"))
+    changes = ops.distinct_changes(change_records(spark, tables), ["source_arn"])
     return ops.with_routing(changes).select("seq", "table_name", "entity")
 
 

@@ -19,7 +19,7 @@ from tributary import schemas
 from tributary.functions.dates import ts_literal
 from tributary.operators import audits, history
 from tributary.plans.clock import newest_iso
-from tributary.sources.logs import date_range_filter
+from tributary.sources.logs import clustered, date_range_filter, files_by_size
 from tributary.sources.store import VersionedTable, run_folder
 from tributary.sources.tables import bronze_log, change_records, silver
 
@@ -32,10 +32,19 @@ DATE_SCAN_COLUMNS = [
 ]
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str] = schemas.PARTITION_COLUMNS) -> None:
-    """Write ``df`` as snappy Parquet partitioned by ``partitions``, one writer per partition."""
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partitions: Sequence[str] = schemas.PARTITION_COLUMNS,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Write ``df`` as snappy Parquet partitioned by ``partitions``, with about
+    ``rows_per_file`` rows per file in every partition."""
     (
-        df.repartition(*[F.col(c) for c in partitions])
+        clustered(df, partitions, files_by_size(df, partitions, rows_per_file))
         .write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(*partitions)
@@ -264,9 +273,12 @@ FROM c LEFT JOIN silver_products p ON p.productid = c.productid
 """
 
 
-def compact_log(spark: SparkSession, log_path: str, table: VersionedTable, schema=None) -> DataFrame:
-    """Rewrite a year/month/day-partitioned log as a new version with one file
-    per partition, and return the compacted log read back.
+def compact_log(
+    spark: SparkSession, log_path: str, table: VersionedTable, schema=None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Rewrite a year/month/day-partitioned log as a new version with about
+    ``rows_per_file`` rows per file (one file for a small partition), and
+    return the compacted log read back.
 
     The new version becomes visible only when every file is committed, so
     readers see either the old files or the compacted ones, never a mix.
@@ -275,8 +287,9 @@ def compact_log(spark: SparkSession, log_path: str, table: VersionedTable, schem
     if schema is not None:
         reader = reader.schema(schema)
     rows = reader.parquet(log_path)
-    compacted = rows.repartition(*[F.col(c) for c in schemas.PARTITION_COLUMNS])
-    path = table.commit(compacted, partition_by=schemas.PARTITION_COLUMNS)
+    partitions = schemas.PARTITION_COLUMNS
+    compacted = clustered(rows, partitions, files_by_size(rows, partitions, rows_per_file))
+    path = table.commit(compacted, partition_by=partitions)
     back = spark.read.option("basePath", path)
     if schema is not None:
         back = back.schema(schema)

@@ -237,7 +237,7 @@ def feed_order_batch(changes: DataFrame, customers: DataFrame, run_ts: dt.dateti
     event time is the record's arrival."""
     records = entity_changes(changes, "orders").where(F.col("event_name").isin("INSERT", "MODIFY"))
     decoded = decode_images(
-        distinct_changes(records),
+        distinct_changes(records, ["arrived_at", "new_image"]),
         {k: ORDER_ATTRIBUTES[k] for k in ("OrderID", "CustomerID", "OrderDate", "TotalAmount")},
         keep=("seq", "arrived_at"),
     )
