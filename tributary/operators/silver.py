@@ -190,13 +190,25 @@ def merge_latest(state: DataFrame, batch: DataFrame, key: str, order: Sequence[s
     return latest_per_key(state.unionByName(batch.select(*state.columns)), key, order=order)
 
 
+ORDER_BATCH_COLUMNS = ("OrderID", "CustomerID", "OrderDate", "TotalAmount")
+PRODUCT_BATCH_COLUMNS = ("ProductID", "Name", "Price", "StockLevel")
+CUSTOMER_BATCH_COLUMNS = ("CustomerID", "Name", "Region")
+
+
+def _needed(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The log reduced to the conformed columns and the ordering columns, so
+    wide attributes (addresses, item lists) never enter the shuffle."""
+    order = [c for c in LOG_ORDER if c in log.columns]
+    return log.select(*columns, *order)
+
+
 def order_batch(log: DataFrame, customers: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
     """The last change per order, conformed and enriched: a merge batch.
 
     Reducing to one row per order happens before the customer join, so the
     join sees each order once.
     """
-    latest = latest_per_key(log, "OrderID")
+    latest = latest_per_key(_needed(log, ORDER_BATCH_COLUMNS), "OrderID")
     extra = ("_seq", "_file") if keep_order else ()
     return conform_orders(latest, customers, run_ts, extra=extra)
 
@@ -204,10 +216,12 @@ def order_batch(log: DataFrame, customers: DataFrame, run_ts: dt.datetime, keep_
 def product_batch(log: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
     """The last change per product, conformed."""
     extra = ("_seq", "_file") if keep_order else ()
-    return conform_products(latest_per_key(log, "ProductID"), run_ts, extra=extra)
+    latest = latest_per_key(_needed(log, PRODUCT_BATCH_COLUMNS), "ProductID")
+    return conform_products(latest, run_ts, extra=extra)
 
 
 def customer_batch(log: DataFrame, run_ts: dt.datetime, keep_order: bool = False) -> DataFrame:
     """The last change per customer, conformed."""
     extra = ("_seq", "_file") if keep_order else ()
-    return conform_customers(latest_per_key(log, "CustomerID"), run_ts, extra=extra)
+    latest = latest_per_key(_needed(log, CUSTOMER_BATCH_COLUMNS), "CustomerID")
+    return conform_customers(latest, run_ts, extra=extra)
