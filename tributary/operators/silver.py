@@ -156,6 +156,40 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return merged.select(*columns).unionByName(target.where(F.col(key).isNull()))
 
 
+# Upsert as SQL over two registered views: the batch side wins per key.
+UPSERT_VIEWS_SQL = """
+SELECT {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _side DESC) AS _rank
+  FROM (SELECT *, 0 AS _side FROM {target} UNION ALL SELECT *, 1 AS _side FROM {batch})
+  WHERE {key} IS NOT NULL
+) WHERE _rank = 1
+UNION ALL
+SELECT {columns} FROM {target} WHERE {key} IS NULL
+"""
+
+
+def upsert_sql(target: DataFrame, batch: DataFrame, key: str, name: str = "merge") -> DataFrame:
+    """:func:`upsert` written as SQL: the batch is staged as a temporary view,
+    merged with the target view, and both views are dropped again.
+
+    The result's plan is resolved when it is built, so dropping the views
+    does not affect it.
+    """
+    spark = target.sparkSession
+    target_view, batch_view = f"{name}_target", f"{name}_staged"
+    target.createOrReplaceTempView(target_view)
+    batch.select(*target.columns).createOrReplaceTempView(batch_view)
+    try:
+        return spark.sql(
+            UPSERT_VIEWS_SQL.format(
+                columns=", ".join(target.columns), key=key, target=target_view, batch=batch_view
+            )
+        )
+    finally:
+        spark.catalog.dropTempView(target_view)
+        spark.catalog.dropTempView(batch_view)
+
+
 def merge_counts(batch: DataFrame, target: DataFrame, batch_key: str, target_key: str) -> DataFrame:
     """How a merge would split: ``updated`` and ``inserted`` batch keys, ``unchanged``
     target keys.  One full outer join of the distinct key sets."""

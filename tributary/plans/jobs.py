@@ -101,18 +101,23 @@ def refresh_silver(
     logs: dict[str, DataFrame],
     run_ts: dt.datetime,
     since: dt.datetime | None = None,
+    first_run_lookback: dt.timedelta | None = None,
 ) -> dict[str, dict[str, int]]:
     """Incremental silver job over raw-log DataFrames (with ``_file`` and
     ``_file_modified``): read rows of files modified after the cursor, keep
     the last change per key, upsert customers first, then orders enriched
     with the upserted customers, then products; save the cursor.
 
-    ``since`` overrides the stored cursor; with neither, every row is new.
+    ``since`` overrides the stored cursor; with neither, every row is new,
+    unless ``first_run_lookback`` limits a first run to files modified within
+    that span before ``run_ts``.
     Entities without new rows are skipped, the cursor is saved also on empty
     runs, and a rerun with no new files changes nothing.  Returns per-entity
     counts: files and rows read, keys after keeping the last change.
     """
     since = since if since is not None else state.cursor()
+    if since is None and first_run_lookback is not None:
+        since = run_ts - first_run_lookback
     new = {}
     counts: dict[str, dict[str, int]] = {}
     newest_file = since

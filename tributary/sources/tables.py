@@ -41,3 +41,25 @@ def silver(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 def daily_sales_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "daily_sales_history", schemas.DAILY_SALES)
+
+
+TABLE_SCHEMAS = {
+    "change_records": schemas.CHANGE_RECORD,
+    "silver_orders": schemas.SILVER_ORDERS,
+    "silver_products": schemas.SILVER_PRODUCTS,
+    "silver_customers": schemas.SILVER_CUSTOMERS,
+    "daily_sales_history": schemas.DAILY_SALES,
+}
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Register the folder's tables as temporary views named after them, for
+    ad hoc SQL (dashboards, exploration).  Returns the registered names."""
+    names = names or [*TABLE_SCHEMAS, "bronze_orders", "bronze_products", "bronze_customers"]
+    for name in names:
+        if name.startswith("bronze_"):
+            df = bronze_log(spark, folder, name[len("bronze_") :])
+        else:
+            df = read_table(spark, folder, name, TABLE_SCHEMAS.get(name))
+        df.createOrReplaceTempView(name)
+    return names
