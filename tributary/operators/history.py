@@ -121,3 +121,43 @@ def late_changes(bronze_orders: DataFrame, refresh_days: int = 3) -> DataFrame:
 def state_cutoff(rows: DataFrame, upto: int, order: str = "_seq") -> DataFrame:
     """Raw-log rows up to and including sequence point ``upto``."""
     return rows.where(F.col(order) <= F.lit(upto))
+
+
+def attribute_history(
+    log_rows: DataFrame, changes: DataFrame, entity: str, key: str, attribute: str, tag: str = "S"
+) -> DataFrame:
+    """History of one attribute per item over the raw log and the feed: one
+    row per (item, sequence) with the value and the item's previous value.
+
+    ``log_rows`` carries ``key``, ``_seq`` and ``attribute`` decoded; feed
+    records of ``entity`` contribute the ``tag`` value of their new image.
+    A sequence number seen in both counts once.
+    """
+    value_type = log_rows.schema[attribute].dataType
+    out_key, out_value = key.lower(), attribute.lower()
+    from_log = log_rows.select(
+        F.col(key).alias(out_key), F.col("_seq").alias("seq"), F.col(attribute).alias(out_value)
+    )
+    records = entity_changes(changes, entity).where(F.col("event_name").isin("INSERT", "MODIFY"))
+    from_feed = records.select(
+        F.coalesce(image_value(F.col("new_image"), key), image_value(F.col("keys"), key)).alias(out_key),
+        "seq",
+        image_value(F.col("new_image"), attribute, tag).try_cast(value_type).alias(out_value),
+    )
+    rows = (
+        from_log.unionByName(from_feed)
+        .where(F.col(out_key).isNotNull())
+        .groupBy(out_key, "seq")
+        .agg(F.max(out_value).alias(out_value))
+    )
+    return previous_value(rows, out_key, "seq", out_value)
+
+
+def revenue_by_status(statuses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current orders and their exact revenue per current order status."""
+    from tributary.functions.money import exact_sum
+
+    joined = orders.select("orderid", "totalamount").join(statuses.select("orderid", "status"), "orderid", "left")
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalamount")).alias("revenue")
+    )

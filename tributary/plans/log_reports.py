@@ -338,3 +338,64 @@ def warn_skipped(skipped: DataFrame, limit: int = 1000) -> list[str]:
         log.warning("skipped unreadable file %s", name)
     return names
 
+
+
+def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Price history of every product over the raw log and the feed, with the
+    price of the product's previous change."""
+    return history.attribute_history(
+        bronze_log(spark, tables, "products"), change_records(spark, tables), "products", "ProductID", "Price", "N"
+    )
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT ProductID AS productid, _seq AS seq, Price AS price FROM bronze_products
+  UNION ALL
+  SELECT coalesce(json_extract_string(new_image, '$."ProductID".S'), json_extract_string(keys, '$."ProductID".S')),
+         seq, TRY_CAST(json_extract_string(new_image, '$."Price".N') AS DOUBLE)
+  FROM change_records
+  WHERE event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL AND ({_entity_sql()}) = 'products'
+), d AS (
+  SELECT productid, seq, max(price) AS price FROM c WHERE productid IS NOT NULL GROUP BY productid, seq
+)
+SELECT productid, seq, price, lag(price) OVER (PARTITION BY productid ORDER BY seq) AS previous_price FROM d
+"""
+
+
+def customer_region_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Region history of every customer over the raw log and the feed, with the
+    region of the customer's previous change: where region drift starts."""
+    return history.attribute_history(
+        bronze_log(spark, tables, "customers"), change_records(spark, tables), "customers", "CustomerID", "Region"
+    )
+
+
+CUSTOMER_REGION_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT CustomerID AS customerid, _seq AS seq, Region AS region FROM bronze_customers
+  UNION ALL
+  SELECT coalesce(json_extract_string(new_image, '$."CustomerID".S'), json_extract_string(keys, '$."CustomerID".S')),
+         seq, json_extract_string(new_image, '$."Region".S')
+  FROM change_records
+  WHERE event_name IN ('INSERT', 'MODIFY') AND new_image IS NOT NULL AND ({_entity_sql()}) = 'customers'
+), d AS (
+  SELECT customerid, seq, max(region) AS region FROM c WHERE customerid IS NOT NULL GROUP BY customerid, seq
+)
+SELECT customerid, seq, region, lag(region) OVER (PARTITION BY customerid ORDER BY seq) AS previous_region FROM d
+"""
+
+
+def order_revenue_by_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Current orders and revenue per current order status (null when no change
+    of the order carries one), for the cancellations and returns panel."""
+    statuses = history.order_status_current(bronze_log(spark, tables, "orders"), change_records(spark, tables))
+    return history.revenue_by_status(statuses, silver(spark, tables, "orders"))
+
+
+ORDER_REVENUE_BY_STATUS_SQL = f"""
+WITH s AS ({ORDER_STATUS_CURRENT_SQL})
+SELECT s.status, count(*) AS orders, CAST(sum(CAST(o.totalamount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM silver_orders o LEFT JOIN s ON s.orderid = o.orderid
+GROUP BY s.status
+"""
