@@ -174,3 +174,31 @@ def test_table_name_extraction(spark):
 
     names = {r["seq"]: r["t"] for r in df.select("seq", table_name("source_arn").alias("t")).collect()}
     assert names == {1: "shop-orders", 2: None, 3: "Mixed Case Table"}
+
+
+def test_metadata_columns_win_over_payload_attributes(spark):
+    body = json.dumps({"OrderID": {"S": "O1"}, "_seq": {"N": "999"}, "year": {"S": "1999"}})
+    rows = [change(7, "INSERT", "shop-orders", "OrderID", "O1", body)]
+    attributes = dict(schemas.ORDER_ATTRIBUTES, _seq=schemas.L, year=schemas.S)
+    bronze = feed_ops.to_bronze(feed(spark, rows), RUN_TS, attributes).first()
+    assert bronze["_seq"] == 7 and bronze["year"] == "2024"
+
+
+def test_replay_result_does_not_depend_on_batch_count(spark, sf001):
+    from tributary.plans.silver_reports import silver_replay_in_batches
+
+    results = [
+        sorted(map(tuple, silver_replay_in_batches(spark, sf001, k=k).collect()), key=str) for k in (1, 3, 7)
+    ]
+    assert results[0] == results[1] == results[2]
+
+
+def test_upsert_twice_gives_the_same_table(spark, sf001):
+    from tributary.sources.tables import bronze_log, silver as silver_table
+
+    log = bronze_log(spark, sf001, "orders")
+    batch = silver.order_batch(log, silver_table(spark, sf001, "customers"), RUN_TS)
+    once = silver.upsert(silver_table(spark, sf001, "orders"), batch, "orderid")
+    twice = silver.upsert(once, batch, "orderid")
+    assert once.count() == twice.count() == once.select("orderid").distinct().count()
+    assert once.exceptAll(twice).count() == 0
