@@ -160,7 +160,13 @@ def lag_seconds() -> Column:
 
 
 def lag_micros() -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("arrived_at"))
+    """``arrived_at - created_at`` in microseconds, computed on the zone-free
+    interval between the two wall-clock times (no session time zone, so no
+    daylight-saving shifts)."""
+    delta = F.col("arrived_at") - F.col("created_at")
+    days, hours, minutes = (F.extract(F.lit(unit), delta).cast("long") for unit in ("DAY", "HOUR", "MINUTE"))
+    seconds = F.extract(F.lit("SECOND"), delta)
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("long")
 
 
 def feed_lag_by_day(changes: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
