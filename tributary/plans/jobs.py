@@ -76,7 +76,12 @@ class CurrentState:
     initial: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, entity: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/silver_{entity}", schemas.SILVER_SCHEMAS[entity])
+        return VersionedTable(
+            self.spark,
+            f"{self.root}/silver_{entity}",
+            schemas.SILVER_SCHEMAS[entity],
+            sort_by=schemas.SILVER_SORT[entity],
+        )
 
     def read(self, entity: str) -> DataFrame:
         default = self.initial.get(entity)
@@ -193,7 +198,8 @@ def refresh_gold(
     }
     staged = {}
     for name, (df, schema) in marts.items():
-        table = VersionedTable(spark, f"{marts_root}/{name}", schema)
+        sort_by = ("order_date",) if "order_date" in schema.names else ()
+        table = VersionedTable(spark, f"{marts_root}/{name}", schema, sort_by=sort_by)
         staged[name] = (table, table.stage(df))
     return {name: table.publish(path) for name, (table, path) in staged.items()}
 

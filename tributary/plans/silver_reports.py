@@ -146,7 +146,8 @@ FROM (
 
 
 def _commit(spark: SparkSession, label: str, schema, df: DataFrame) -> DataFrame:
-    return VersionedTable(spark, run_folder(spark, label), schema).commit_and_read(df)
+    sort_by = ("orderdate",) if "orderdate" in schema.names else ()
+    return VersionedTable(spark, run_folder(spark, label), schema, sort_by=sort_by).commit_and_read(df)
 
 
 def upsert_orders(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -312,7 +313,7 @@ def silver_replay_in_batches(
     log, run_ts = _log_clock(spark, tables, "orders", run_ts)
     customers = silver(spark, tables, "customers")
     grouped = file_groups(log, k)
-    state_table = VersionedTable(spark, run_folder(spark, "silver_orders_replay"))
+    state_table = VersionedTable(spark, run_folder(spark, "silver_orders_replay"), sort_by=("orderdate",))
     state = silver(spark, tables, "orders")
     for group in range(max(1, k)):
         batch_rows = grouped.where(F.col("_group") == group).drop("_group", "_file_max")

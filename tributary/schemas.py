@@ -126,6 +126,9 @@ SILVER_CUSTOMERS = T.StructType(
     ]
 )
 SILVER_KEYS = {"orders": "orderid", "products": "productid", "customers": "customerid"}
+# Columns each current-state table is sorted by within its files: orders by
+# order date text, which the trailing-window reports filter on.
+SILVER_SORT = {"orders": ("orderdate",), "products": (), "customers": ()}
 SILVER_SCHEMAS = {"orders": SILVER_ORDERS, "products": SILVER_PRODUCTS, "customers": SILVER_CUSTOMERS}
 
 # Reporting marts.

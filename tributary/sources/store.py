@@ -80,10 +80,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
 class VersionedTable:
     """A table kept as immutable, fully committed versions (see module doc)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | None = None, sort_by: Sequence[str] = ()
+    ):
+        """``sort_by`` columns order rows within each written file, so Parquet
+        row-group statistics on them let later range filters skip data."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.sort_by = tuple(sort_by)
+
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        return df.sortWithinPartitions(*self.sort_by) if self.sort_by else df
 
     def _numbers(self, committed_only: bool) -> list[int]:
         numbers = []
@@ -124,7 +132,7 @@ class VersionedTable:
         """Write ``df`` as the next version and return its path."""
         numbers = self._numbers(committed_only=False)
         target = self.version_path((numbers[-1] + 1) if numbers else 1)
-        writer = df.write.mode("errorifexists").option("compression", "snappy")
+        writer = self._clustered(df).write.mode("errorifexists").option("compression", "snappy")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
@@ -136,7 +144,7 @@ class VersionedTable:
     def stage(self, df: DataFrame) -> str:
         """Write ``df`` to a hidden staging folder of this table; see :meth:`publish`."""
         target = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+        self._clustered(df).write.mode("errorifexists").option("compression", "snappy").parquet(target)
         return target
 
     def publish(self, staged: str) -> str:
