@@ -83,3 +83,29 @@ def test_refresh_never_alters_rows_before_cutoff(spark, days, refresh):
     before = sorted(map(tuple, history.where(F.col("order_date") < cutoff).collect()))
     assert sorted(map(tuple, out.where(F.col("order_date") < cutoff).collect())) == before
     assert out.where(F.col("order_date") >= cutoff).count() == 1
+
+
+@SETTINGS
+@given(
+    changes=st.lists(
+        st.tuples(st.sampled_from(["hot", "P2", "P3"]), st.integers(1, 500), st.one_of(st.none(), st.integers(0, 60))),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda c: (c[0], c[1]),
+    ),
+    buckets=st.integers(min_value=1, max_value=9),
+)
+def test_sliced_previous_value_matches_plain_lag(spark, changes, buckets):
+    from tributary.operators.history import previous_value
+
+    rows = spark.createDataFrame(
+        [(k, s, None if v is None else float(v)) for k, s, v in changes], "productid string, seq long, stock double"
+    )
+    got = {(r["productid"], r["seq"]): r["previous_stock"] for r in previous_value(rows, "productid", "seq", "stock", buckets).collect()}
+    expected = {}
+    for key in {k for k, _, _ in changes}:
+        ordered = sorted((s, v) for k, s, v in changes if k == key)
+        for i, (s, _) in enumerate(ordered):
+            prev = ordered[i - 1][1] if i else None
+            expected[(key, s)] = None if prev is None else float(prev)
+    assert got == expected

@@ -36,7 +36,7 @@ def previous_value(
         return rows.withColumn(out_name, F.lit(None).cast(rows.schema[value].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, (hi - lo) // max(1, buckets) + 1)
-    sliced = rows.withColumn("_slice", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    sliced = rows.withColumn("_slice", F.expr(f"(`{order}` - {lo}L) div {width}L"))
     within = Window.partitionBy(key, "_slice").orderBy(order)
     sliced = sliced.withColumn("_prev", F.lag(value).over(within)).withColumn(
         "_first", F.row_number().over(within) == 1
