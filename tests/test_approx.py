@@ -58,3 +58,18 @@ def test_unique_customers_estimate(spark, sf001):
         assert r["approx_unique_customers"] <= r["order_count"]
         limit = 2 if r["exact"] < 40 else 0.05 * r["exact"]
         assert abs(r["approx_unique_customers"] - r["exact"]) <= limit
+
+
+def test_dashboard_region_totals_match_brute_force(spark, sf001):
+    from decimal import Decimal
+
+    history = pd.read_parquet(f"{sf001}/daily_sales_history.parquet")
+    got = {r["region"]: r for r in gold_reports.dashboard_queries(spark, sf001, "region_totals").collect()}
+    assert set(got) == set(history["region"])
+    for region, group in history.groupby("region"):
+        row = got[region]
+        revenue = float(sum(Decimal(str(v)).quantize(Decimal("0.01")) for v in group["total_revenue"]))
+        assert row["days"] == len(group)
+        assert row["orders"] == int(group["order_count"].sum())
+        assert abs(row["revenue"] - revenue) < 1e-6
+        assert row["last_day"] == max(group["order_date"])
