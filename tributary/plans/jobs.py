@@ -124,22 +124,29 @@ def refresh_silver(
     if since is None and first_run_lookback is not None:
         since = run_ts - first_run_lookback
     new = {}
-    counts: dict[str, dict[str, int]] = {}
-    newest_file = since
+    summaries = []
     for entity, rows in logs.items():
         if since is not None:
             rows = rows.where(F.col("_file_modified") > ts_literal(since))
-        key = ENTITY_KEYS[entity]
-        summary = rows.agg(
-            F.count_distinct("_file").alias("files_read"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_distinct(key).alias("keys_after_dedup"),
-            F.max("_file_modified").alias("newest"),
-        ).first()
-        counts[entity] = {k: int(summary[k]) for k in ("files_read", "rows_read", "keys_after_dedup")}
-        if summary["newest"] is not None and (newest_file is None or summary["newest"] > newest_file):
-            newest_file = summary["newest"]
         new[entity] = rows
+        summaries.append(
+            rows.agg(
+                F.count_distinct("_file").alias("files_read"),
+                F.count(F.lit(1)).alias("rows_read"),
+                F.count_distinct(ENTITY_KEYS[entity]).alias("keys_after_dedup"),
+                F.max("_file_modified").alias("newest"),
+            ).select(F.lit(entity).alias("entity"), "*")
+        )
+    # One job computes every entity's counts and the newest file time.
+    combined = summaries[0]
+    for summary in summaries[1:]:
+        combined = combined.unionByName(summary)
+    counts: dict[str, dict[str, int]] = {}
+    newest_file = since
+    for row in combined.collect():
+        counts[row["entity"]] = {k: int(row[k]) for k in ("files_read", "rows_read", "keys_after_dedup")}
+        if row["newest"] is not None and (newest_file is None or row["newest"] > newest_file):
+            newest_file = row["newest"]
     if counts.get("customers", {}).get("rows_read"):
         batch = ops.customer_batch(new["customers"], run_ts)
         state.table("customers").commit(ops.upsert(state.read("customers"), batch, "customerid"))
