@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -202,3 +203,56 @@ def test_upsert_twice_gives_the_same_table(spark, sf001):
     twice = silver.upsert(once, batch, "orderid")
     assert once.count() == twice.count() == once.select("orderid").distinct().count()
     assert once.exceptAll(twice).count() == 0
+
+
+def test_removed_orders_stay_and_are_listed(spark, scratch):
+    _, _, state = edge_silver(spark, scratch)
+    from tributary.operators.audits import removed_still_present
+
+    present = removed_still_present(feed(spark, EDGE_ORDERS), state.read("orders")).collect()
+    assert [(r["orderid"], r["removed_seq"], r["totalamount"]) for r in present] == [("O2", 12, 30.0)]
+
+
+def test_a_replayed_older_batch_wins_in_a_plain_upsert(spark):
+    target = spark.createDataFrame([("K1", "new")], "k string, v string")
+    replayed = spark.createDataFrame([("K1", "old")], "k string, v string")
+    assert silver.upsert(target, replayed, "k").collect()[0]["v"] == "old"
+
+
+def test_tolerant_read_skips_a_damaged_file(spark, scratch):
+    from tributary.plans.log_reports import read_tolerant
+
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "_seq long, OrderID string")
+    good.coalesce(1).write.parquet(f"{scratch}/log/part=1")
+    good.coalesce(1).write.parquet(f"{scratch}/log/part=2")
+    damaged = [p for p in os.listdir(f"{scratch}/log/part=2") if p.endswith(".parquet")][0]
+    with open(f"{scratch}/log/part=2/{damaged}", "wb") as handle:
+        handle.write(b"made up for the test: not a parquet file")
+    rows, skipped = read_tolerant(spark, f"{scratch}/log", good.schema)
+    assert sorted(r["_seq"] for r in rows.collect()) == [1, 2]
+    assert [r["_source_file"].endswith(damaged) for r in skipped.collect()] == [True]
+
+
+def test_gold_refresh_publishes_nothing_when_one_mart_fails(spark, scratch):
+    from tributary.plans.jobs import refresh_gold
+    from tributary.sources.store import VersionedTable
+
+    _, _, state = edge_silver(spark, scratch)
+    broken_products = spark.createDataFrame(
+        [("P1", "n", 1.0, 5, "t", "t")], schemas.SILVER_PRODUCTS
+    ).withColumn("stocklevel", F.raise_error(F.lit("made up failure for the test")).cast("int"))
+    history = spark.createDataFrame([], schemas.DAILY_SALES)
+    try:
+        refresh_gold(spark, state.read("orders"), broken_products, history, f"{scratch}/gold", AS_OF, RUN_TS)
+        raise AssertionError("the refresh should have failed")
+    except Exception as error:
+        assert "made up failure" in str(error)
+    for name in ("daily_sales_by_region", "product_performance", "key_metrics"):
+        assert VersionedTable(spark, f"{scratch}/gold/{name}").versions() == []
+
+
+def test_empty_batch_writes_no_log_files(spark, scratch):
+    written = ingest_changes(feed(spark, []), f"{scratch}/bronze", RUN_TS)
+    assert written == 0
+    files = [name for _, _, names in os.walk(f"{scratch}/bronze") for name in names if name.endswith(".parquet")]
+    assert files == []

@@ -45,7 +45,13 @@ def ingest_changes(
     rows = feed.to_bronze(changes, run_ts, attributes)
     written = Observation("bronze_ingest")
     logstore.write_logs(rows.observe(written, F.count(F.lit(1)).alias("rows")), logs)
-    return int(written.get.get("rows", 0))
+    try:
+        return int(written.get.get("rows", 0))
+    except Exception:
+        # A write of no rows runs no task, so no metrics are reported.
+        if rows.isEmpty():
+            return 0
+        raise
 
 
 def bronze_ingest(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
