@@ -256,3 +256,10 @@ def test_empty_batch_writes_no_log_files(spark, scratch):
     assert written == 0
     files = [name for _, _, names in os.walk(f"{scratch}/bronze") for name in names if name.endswith(".parquet")]
     assert files == []
+
+
+def test_aware_run_times_are_stamped_in_utc(spark):
+    from tributary.functions.dates import iso_text, ts_literal
+
+    aware = dt.datetime(2024, 3, 10, 14, 0, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    assert spark.range(1).select(iso_text(ts_literal(aware))).first()[0] == "2024-03-10T12:00:00.000000"

@@ -48,7 +48,10 @@ def partition_parts(ts: Column) -> list[Column]:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    """A Python datetime as a ``timestamp_ntz`` literal, independent of time zones."""
+    """A Python datetime as a ``timestamp_ntz`` literal, independent of time
+    zones; an aware datetime is first converted to UTC wall-clock time."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
