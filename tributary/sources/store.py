@@ -94,14 +94,14 @@ class VersionedTable:
         return df.sortWithinPartitions(*self.sort_by) if self.sort_by else df
 
     def _numbers(self, committed_only: bool) -> list[int]:
-        numbers = []
-        for name in list_names(self.spark, self.path):
-            if not name.startswith(VERSION_PREFIX):
-                continue
-            if committed_only and not exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                continue
-            numbers.append(int(name[len(VERSION_PREFIX) :]))
-        return sorted(numbers)
+        """Version numbers present (or committed), from one listing call."""
+        if committed_only:
+            fs, pattern = _fs(self.spark, f"{self.path}/{VERSION_PREFIX}*/_SUCCESS")
+            statuses = fs.globStatus(pattern) or []
+            names = [status.getPath().getParent().getName() for status in statuses]
+        else:
+            names = [n for n in list_names(self.spark, self.path) if n.startswith(VERSION_PREFIX)]
+        return sorted(int(name[len(VERSION_PREFIX) :]) for name in names)
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
