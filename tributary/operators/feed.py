@@ -26,6 +26,7 @@ from tributary.functions.images import (
 )
 from tributary.functions.naming import ENTITIES, entity_of, table_name
 from tributary.schemas import ENTITY_ATTRIBUTES, all_attributes
+from tributary.sources.store import literal_rows
 
 KEPT_EVENTS = ("INSERT", "MODIFY")
 CHANGE_COLUMNS = (
@@ -278,7 +279,7 @@ def route_summary(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.array_sort(F.collect_set("table_name")).alias("tables"),
     )
-    entities = spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
+    entities = literal_rows(spark, "entity", ENTITIES)
     # At most one aggregated row per entity: a bounded broadcast.
     joined = entities.join(F.broadcast(counts), "entity", "left")
     return joined.select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tributary.functions.dates import date_literal, day_text_bound, order_date, ts_literal
 from tributary.functions.money import exact_sum, exact_sum_or_zero
 from tributary.functions.stock import STOCK_BANDS, stock_status
+from tributary.sources.store import literal_rows
 
 REFRESH_DAYS = 3
 METRIC_WINDOWS = (7, 30, 90)
@@ -134,7 +135,7 @@ def stock_status_counts(products: DataFrame) -> DataFrame:
     counts = products.groupBy(stock_status(F.col("stocklevel")).alias("stock_status")).agg(
         F.count(F.lit(1)).alias("products"), F.sum("stocklevel").alias("total_stock")
     )
-    bands = spark.createDataFrame([(b,) for b in STOCK_BANDS], "stock_status string")
+    bands = literal_rows(spark, "stock_status", STOCK_BANDS)
     # At most one aggregated row per band: a bounded broadcast.
     joined = bands.join(F.broadcast(counts), "stock_status", "left")
     return joined.select(

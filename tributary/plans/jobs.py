@@ -103,7 +103,8 @@ class CurrentState:
         return table.read().agg(F.max("cursor").alias("c")).first()["c"]
 
     def save_cursor(self, cursor: dt.datetime | None, run_ts: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(cursor, run_ts)], CURSOR_SCHEMA).coalesce(1)
+        cursor_value = ts_literal(cursor) if cursor is not None else F.lit(None).cast("timestamp_ntz")
+        row = self.spark.range(1).select(cursor_value.alias("cursor"), ts_literal(run_ts).alias("saved_at"))
         self.cursor_table().commit(row)
 
 

@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned inside the JVM."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def literal_rows(spark: SparkSession, name: str, values) -> DataFrame:
+    """A one-column table of a few literal strings, planned inside the JVM
+    (no Python worker is needed to scan it)."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
@@ -122,7 +134,7 @@ class VersionedTable:
                 return default
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version of {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
