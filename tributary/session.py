@@ -12,12 +12,28 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# Settings for inputs of many terabytes on a large cluster: enough initial
+# shuffle partitions that none has to spill heavily (AQE coalesces the ones
+# that end up small), larger scan splits, and skew splitting for hot keys.
+LARGE_CLUSTER = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": str(512 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     shuffle_partitions: int = 200,
     app: str = "tributary",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
+    """A session with the pipeline's settings; ``extra`` (for example
+    :data:`LARGE_CLUSTER`) overrides them."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
