@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import schemas
@@ -287,21 +287,22 @@ SILVER_FROM_FEED_SQL = (
 
 
 def file_groups(log: DataFrame, k: int) -> DataFrame:
-    """Log rows with ``_group``: files ordered by their largest ``_seq`` and cut
-    into ``k`` consecutive groups at approximate quantiles of that order.
+    """One row per log file with ``_group``: files ordered by their largest
+    ``_seq`` and cut into ``k`` consecutive groups at approximate quantiles of
+    that order.
 
-    A file's rows are few enough to meet in one task, so the per-file maximum
-    is a window over ``_file``; the cut points are a distributed sketch.
+    The per-file maximum is an aggregate combined map-side, so even a file
+    holding a large share of the log is never gathered in one task; the cut
+    points come from a distributed sketch.
     """
-    rows = log.withColumn("_file_max", F.max("_seq").over(Window.partitionBy("_file")))
+    files = log.groupBy("_file").agg(F.max("_seq").alias("_file_max"))
     if k <= 1:
-        return rows.withColumn("_group", F.lit(0))
-    files = rows.select("_file", "_file_max").distinct()
+        return files.withColumn("_group", F.lit(0))
     cuts = files.agg(
         F.percentile_approx("_file_max", [i / k for i in range(1, k)], 10_000).alias("q")
     ).first()["q"] or []
     group = sum((F.col("_file_max") > F.lit(int(c))).cast("int") for c in cuts)
-    return rows.withColumn("_group", group)
+    return files.withColumn("_group", group)
 
 
 def silver_replay_in_batches(
@@ -312,11 +313,12 @@ def silver_replay_in_batches(
     wins across batches too, so the result does not depend on ``k``."""
     log, run_ts = _log_clock(spark, tables, "orders", run_ts)
     customers = silver(spark, tables, "customers")
-    grouped = file_groups(log, k)
+    groups = file_groups(log, k)
     state_table = VersionedTable(spark, run_folder(spark, "silver_orders_replay"), sort_by=("orderdate",))
     state = silver(spark, tables, "orders")
     for group in range(max(1, k)):
-        batch_rows = grouped.where(F.col("_group") == group).drop("_group", "_file_max")
+        batch_files = groups.where(F.col("_group") == group).select("_file")
+        batch_rows = log.join(batch_files, "_file", "left_semi")
         batch = ops.order_batch(batch_rows, customers, run_ts, keep_order=True)
         state = state_table.commit_and_read(ops.merge_latest(state, batch, "orderid"))
     return state.select(*schemas.SILVER_ORDERS.names)
