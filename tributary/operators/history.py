@@ -14,10 +14,16 @@ from tributary.operators.feed import entity_changes, image_value
 from tributary.operators.silver import latest_per_key
 
 DEFAULT_BUCKETS = 4096
+ROWS_PER_SLICE = 1_000_000
 
 
 def previous_value(
-    rows: DataFrame, key: str, order: str, value: str, buckets: int = DEFAULT_BUCKETS
+    rows: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    buckets: int = DEFAULT_BUCKETS,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add ``previous_<value>``: ``value`` of the same key's row with the next
     smaller ``order`` (null for a key's first row).  Rows must be unique per
@@ -28,14 +34,18 @@ def previous_value(
     the lag runs within (key, slice), and the first row of a slice takes the
     last value of the key's previous non-empty slice, found with a
     ``max_by`` aggregate and a lag over at most ``buckets`` rows per key.  No
-    task ever holds more than one slice of one key.
+    task ever holds more than one slice of one key.  The number of slices
+    grows with the data (about ``rows_per_slice`` rows per slice over all
+    keys), so a key holding a third of all rows is still cut into bounded
+    pieces.
     """
-    bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     out_name = f"previous_{value}"
     if bounds is None or bounds["lo"] is None:
         return rows.withColumn(out_name, F.lit(None).cast(rows.schema[value].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // max(1, buckets) + 1)
+    buckets = max(1, buckets, -(-int(bounds["n"]) // rows_per_slice))
+    width = max(1, (hi - lo) // buckets + 1)
     sliced = rows.withColumn("_slice", F.expr(f"(`{order}` - {lo}L) div {width}L"))
     within = Window.partitionBy(key, "_slice").orderBy(order)
     sliced = sliced.withColumn("_prev", F.lag(value).over(within)).withColumn(
