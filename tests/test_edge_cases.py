@@ -263,3 +263,23 @@ def test_aware_run_times_are_stamped_in_utc(spark):
 
     aware = dt.datetime(2024, 3, 10, 14, 0, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert spark.range(1).select(iso_text(ts_literal(aware))).first()[0] == "2024-03-10T12:00:00.000000"
+
+
+def test_second_incremental_scan_with_the_new_cursor_reads_nothing(spark, sf001):
+    from tributary.plans.log_reports import incremental_scan, next_cursor
+
+    first = incremental_scan(spark, sf001, since=dt.datetime(2000, 1, 1))
+    assert first.count() > 0
+    assert all(r["_file"].endswith(".parquet") for r in first.collect())
+    cursor = next_cursor(first, None)
+    assert incremental_scan(spark, sf001, since=cursor).count() == 0
+
+
+def test_feed_validation_splits_every_record(spark, sf001):
+    from tributary.sources.tables import change_records
+
+    reasons, good = feed_ops.split_quarantine(change_records(spark, sf001))
+    bad_seqs = {r["seq"] for r in reasons.select("seq").distinct().collect()}
+    good_seqs = {r["seq"] for r in good.select("seq").distinct().collect()}
+    all_seqs = {r["seq"] for r in change_records(spark, sf001).select("seq").distinct().collect()}
+    assert bad_seqs.isdisjoint(good_seqs) and bad_seqs | good_seqs == all_seqs

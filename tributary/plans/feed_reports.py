@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import feed as ops
 from tributary.operators.audits import removed_still_present as removed_present
+from tributary.sources.store import VersionedTable, run_folder
 from tributary.sources.tables import change_records, silver
 
 # Table name and entity of a change record in DuckDB SQL.
@@ -216,8 +217,14 @@ def approx_feed_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Change records that fail validation, one row per failed check."""
-    return ops.quarantine_reasons(change_records(spark, tables))
+    """Validate change records before ingest: records failing a check are
+    written to a quarantine table (one row per distinct change and failed
+    check), the others to the table of records passed on to ingest.  Returns
+    the quarantine table."""
+    reasons, good = ops.split_quarantine(change_records(spark, tables))
+    root = run_folder(spark, "feed_validation")
+    VersionedTable(spark, f"{root}/passed").commit(good)
+    return VersionedTable(spark, f"{root}/quarantine").commit_and_read(reasons)
 
 
 FEED_QUARANTINE_SQL = f"""
