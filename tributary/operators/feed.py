@@ -193,6 +193,26 @@ def feed_lag_by_day(changes: DataFrame, late_after_s: float = 3600.0) -> DataFra
     )
 
 
+def late_records_by_hour(changes: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
+    """Distinct changes delivered more than ``late_after_s`` seconds after they
+    were made, per table and arrival hour: how many, how many distinct items
+    they touch, and the largest delay."""
+    rows = distinct_changes(changes, ["source_arn", "keys", "created_at", "arrived_at"]).select(
+        table_name("source_arn").alias("table_name"),
+        F.date_trunc("hour", F.col("arrived_at")).cast("timestamp_ntz").alias("hour"),
+        "keys",
+        lag_micros().alias("lag_us"),
+    ).where(F.col("lag_us") > F.lit(int(late_after_s * 1_000_000)))
+    grouped = rows.groupBy("table_name", "hour").agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.count_distinct("keys").alias("items"),
+        F.max("lag_us").alias("_max"),
+    )
+    return grouped.select(
+        "table_name", "hour", "late_records", "items", (F.col("_max").cast("double") / F.lit(1_000_000.0)).alias("max_lag_s")
+    )
+
+
 def feed_volume_by_hour(changes: DataFrame) -> DataFrame:
     """Deliveries and distinct changes per table, event type and arrival hour."""
     rows = changes.select(

@@ -211,6 +211,25 @@ FROM change_records GROUP BY ALL
 """
 
 
+def late_feed_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Change records delivered more than an hour late, per table and arrival
+    hour, with the number of distinct items they touch."""
+    return ops.late_records_by_hour(change_records(spark, tables))
+
+
+LATE_FEED_RECORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM change_records),
+l AS (
+  SELECT {TABLE_NAME_SQL} AS table_name, date_trunc('hour', arrived_at) AS hour, keys,
+         epoch_us(arrived_at) - epoch_us(created_at) AS lag_us
+  FROM d
+)
+SELECT table_name, hour, count(*) AS late_records, count(DISTINCT keys) AS items,
+       CAST(max(lag_us) AS DOUBLE) / 1e6 AS max_lag_s
+FROM l WHERE lag_us > 3600000000 GROUP BY table_name, hour
+"""
+
+
 def approx_feed_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 99th percentile delivery delay per table."""
     return ops.lag_quantiles(change_records(spark, tables), (0.5, 0.99))
