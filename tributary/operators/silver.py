@@ -145,15 +145,18 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key``: matches are replaced entirely
     (nulls included), other batch rows are inserted, nothing is deleted.
 
-    Planned as one union and one keyed aggregate in which the batch side wins,
-    so the batch is computed once and each key meets at most two rows (the
-    batch holds one row per key, see :func:`latest_per_key`).  A null key
-    never matches, so target rows with a null key survive unchanged.
+    Planned as an anti-join of the target against the batch keys plus a
+    union.  When the batch is staged (written once, see
+    :func:`tributary.sources.store.staged`), its key column is small next to
+    the target and Spark broadcasts it by its measured size, so the target is
+    scanned and filtered without any shuffle; otherwise both sides shuffle on
+    the key and AQE splits skewed partitions.  A null key never matches, so
+    target rows with a null key survive.  The batch must hold one row per key
+    (see :func:`latest_per_key`).
     """
-    columns = target.columns
-    both = target.withColumn("_side", F.lit(0)).unionByName(batch.select(*columns).withColumn("_side", F.lit(1)))
-    merged = latest_per_key(both, key, order=("_side",), columns=columns)
-    return merged.select(*columns).unionByName(target.where(F.col(key).isNull()))
+    keys = batch.select(key).where(F.col(key).isNotNull())
+    survivors = target.join(keys, key, "left_anti")
+    return survivors.unionByName(batch.select(*target.columns))
 
 
 # Upsert as SQL over two registered views: the batch side wins per key.

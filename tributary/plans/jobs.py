@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from tributary.functions.dates import ts_literal
 from tributary.operators import feed, gold, silver as ops
 from tributary.plans.clock import newest, resolve_as_of
 from tributary.sources import logs as logstore
-from tributary.sources.store import VersionedTable, run_folder
+from tributary.sources.store import VersionedTable, run_folder, staged
 from tributary.sources.tables import bronze_log, change_records, daily_sales_history, silver
 
 log = logging.getLogger(__name__)
@@ -154,14 +155,15 @@ def refresh_silver(
         counts[row["entity"]] = {k: int(row[k]) for k in ("files_read", "rows_read", "keys_after_dedup")}
         if row["newest"] is not None and (newest_file is None or row["newest"] > newest_file):
             newest_file = row["newest"]
+    batches = f"{state.root}/_batches/{uuid.uuid4().hex[:12]}"
     if counts.get("customers", {}).get("rows_read"):
-        batch = ops.customer_batch(new["customers"], run_ts)
+        batch = staged(ops.customer_batch(new["customers"], run_ts), f"{batches}/customers")
         state.table("customers").commit(ops.upsert(state.read("customers"), batch, "customerid"))
     if counts.get("orders", {}).get("rows_read"):
-        batch = ops.order_batch(new["orders"], state.read("customers"), run_ts)
+        batch = staged(ops.order_batch(new["orders"], state.read("customers"), run_ts), f"{batches}/orders")
         state.table("orders").commit(ops.upsert(state.read("orders"), batch, "orderid"))
     if counts.get("products", {}).get("rows_read"):
-        batch = ops.product_batch(new["products"], run_ts)
+        batch = staged(ops.product_batch(new["products"], run_ts), f"{batches}/products")
         state.table("products").commit(ops.upsert(state.read("products"), batch, "productid"))
     state.save_cursor(newest_file, run_ts)
     log.info("silver refresh counts %s", counts)

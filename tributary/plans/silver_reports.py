@@ -22,7 +22,7 @@ from tributary.operators.feed import decode_images, distinct_changes, entity_cha
 from tributary.operators.history import state_cutoff
 from tributary.plans.clock import newest, resolve_run_ts
 from tributary.schemas import ORDER_ATTRIBUTES
-from tributary.sources.store import VersionedTable, run_folder
+from tributary.sources.store import VersionedTable, run_folder, staged
 from tributary.sources.tables import bronze_log, change_records, silver
 
 ISO_SQL = "strftime({c}, '%Y-%m-%dT%H:%M:%S.%f')"
@@ -153,7 +153,7 @@ def _commit(spark: SparkSession, label: str, schema, df: DataFrame) -> DataFrame
 def upsert_orders(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Merge the last raw change per order into the current orders table."""
     log, run_ts = _log_clock(spark, tables, "orders", run_ts)
-    batch = ops.order_batch(log, silver(spark, tables, "customers"), run_ts)
+    batch = staged(ops.order_batch(log, silver(spark, tables, "customers"), run_ts), run_folder(spark, "orders_batch"))
     merged = ops.upsert(silver(spark, tables, "orders"), batch, "orderid")
     return _commit(spark, "silver_orders", schemas.SILVER_ORDERS, merged)
 
@@ -169,7 +169,8 @@ UPSERT_ORDERS_SQL = (
 def upsert_products(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Merge the last raw change per product into the current products table."""
     log, run_ts = _log_clock(spark, tables, "products", run_ts)
-    merged = ops.upsert(silver(spark, tables, "products"), ops.product_batch(log, run_ts), "productid")
+    batch = staged(ops.product_batch(log, run_ts), run_folder(spark, "products_batch"))
+    merged = ops.upsert(silver(spark, tables, "products"), batch, "productid")
     return _commit(spark, "silver_products", schemas.SILVER_PRODUCTS, merged)
 
 
@@ -184,7 +185,8 @@ UPSERT_PRODUCTS_SQL = (
 def upsert_customers(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Merge the last raw change per customer into the current customers table."""
     log, run_ts = _log_clock(spark, tables, "customers", run_ts)
-    merged = ops.upsert(silver(spark, tables, "customers"), ops.customer_batch(log, run_ts), "customerid")
+    batch = staged(ops.customer_batch(log, run_ts), run_folder(spark, "customers_batch"))
+    merged = ops.upsert(silver(spark, tables, "customers"), batch, "customerid")
     return _commit(spark, "silver_customers", schemas.SILVER_CUSTOMERS, merged)
 
 
