@@ -223,6 +223,7 @@ def orders_state_as_of(
         bounds = log.agg(F.min("_seq").alias("lo"), F.max("_seq").alias("hi")).first()
         upto = (int(bounds["lo"]) + int(bounds["hi"])) // 2 if bounds["lo"] is not None else 0
     batch = ops.order_batch(state_cutoff(log, upto), silver(spark, tables, "customers"), run_ts)
+    batch = staged(batch, run_folder(spark, "orders_batch"))
     return ops.upsert(silver(spark, tables, "orders"), batch, "orderid")
 
 
@@ -260,6 +261,7 @@ def silver_from_feed(spark: SparkSession, tables: str, run_ts: dt.datetime | Non
     changes = change_records(spark, tables)
     run_ts = run_ts or newest(changes, F.col("arrived_at")) or dt.datetime(1970, 1, 1)
     batch = feed_order_batch(changes, silver(spark, tables, "customers"), run_ts)
+    batch = staged(batch, run_folder(spark, "orders_batch"))
     return ops.upsert(silver(spark, tables, "orders"), batch, "orderid")
 
 
