@@ -115,3 +115,20 @@ def test_interval_triggered_stream(spark, scratch):
         query.stop()
     rows = spark.read.parquet(f"{scratch}/logs").where(F.col("table") == "shop-orders")
     assert rows.count() == 11
+
+
+def test_log_reads_skip_files_modified_before_the_cursor(spark, scratch):
+    logs = f"{scratch}/bronze"
+    ingest_changes(feed(spark, EDGE_ORDERS[:5]), logs, RUN_TS)
+    old_files = [os.path.join(root, name) for root, _, names in os.walk(logs) for name in names if name.endswith(".parquet")]
+    old_time = dt.datetime(2024, 1, 1).replace(tzinfo=dt.timezone.utc).timestamp()
+    for path in old_files:
+        os.utime(path, (old_time, old_time))
+    ingest_changes(feed(spark, EDGE_ORDERS[5:]), logs, RUN_TS + dt.timedelta(days=1))
+    cursor = dt.datetime(2024, 6, 1)
+    rows = logstore.read_entity_logs(spark, logs, "orders", since=cursor)
+    assert sorted(r["_seq"] for r in rows.collect()) == list(range(6, 12))
+    everything = logstore.read_entity_logs(spark, logs, "orders")
+    assert everything.count() == 11
+    modified = {r["_file_modified"] for r in everything.where("_seq <= 5").collect()}
+    assert modified == {dt.datetime(2024, 1, 1)}
