@@ -109,3 +109,22 @@ def test_sliced_previous_value_matches_plain_lag(spark, changes, buckets):
             prev = ordered[i - 1][1] if i else None
             expected[(key, s)] = None if prev is None else float(prev)
     assert got == expected
+
+
+@SETTINGS
+@given(changes=CHANGES, split=st.integers(min_value=1, max_value=24))
+def test_staged_merge_equals_unstaged_merge(spark, changes, split):
+    import tempfile
+
+    rows = log_rows(spark, changes).withColumnRenamed("OrderID", "k").withColumnRenamed("_event_timestamp", "event_timestamp")
+    rows = silver.latest_per_key(rows, "k")
+    first = rows.where(F.col("_seq") <= split)
+    second = rows.where(F.col("_seq") > split)
+    state = spark.createDataFrame([("K1", 0, "0000", "f0", 1.0), (None, 0, "0000", "f0", 2.0)], rows.schema)
+    folder = tempfile.mkdtemp(prefix="merge-")
+    staged_once = silver.merge_latest(state, second, "k", stage_dir=f"{folder}/a")
+    staged_twice = silver.merge_latest(staged_once, first, "k", stage_dir=f"{folder}/b")
+    plain = silver.merge_latest(silver.merge_latest(state, second, "k"), first, "k")
+    expected = sorted(map(tuple, plain.collect()), key=str)
+    got = sorted(map(tuple, staged_twice.collect()), key=str)
+    assert got == expected

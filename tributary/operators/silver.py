@@ -214,17 +214,48 @@ def merge_counts(batch: DataFrame, target: DataFrame, batch_key: str, target_key
 STATE_ORDER = ("_seq", "event_timestamp", "_file")
 
 
-def merge_latest(state: DataFrame, batch: DataFrame, key: str, order: Sequence[str] = STATE_ORDER) -> DataFrame:
+def merge_latest(
+    state: DataFrame,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[str] = STATE_ORDER,
+    stage_dir: str | None = None,
+) -> DataFrame:
     """Upsert where, per key, the row with the larger ``order`` wins.
 
-    Both sides carry the order columns.  Implemented as a union and a
-    partially aggregated ``max_by``, so it needs no join and is idempotent:
-    merging the same batch twice gives the same table.
+    Both sides carry the order columns (missing ones on the state side are
+    added as nulls, which lose).  State rows with a null key never match and
+    survive.  Merging the same batch twice gives the same table.
+
+    With ``stage_dir`` the batch is staged there and merged without shuffling
+    the state: the state is left-joined to the batch's keys and orders (small,
+    so Spark broadcasts them by size), which tells per key whether the stored
+    row or the batch row is newer; the few keys where the stored row wins are
+    staged as well, and the result is the surviving state rows plus the
+    winning batch rows.  The state is scanned twice and never shuffled.
+    Without ``stage_dir`` it is one union and one keyed ``max_by`` aggregate.
     """
     for column in order:
         if column not in state.columns:
             state = state.withColumn(column, F.lit(None).cast(batch.schema[column].dataType))
-    return latest_per_key(state.unionByName(batch.select(*state.columns)), key, order=order)
+    batch = batch.select(*state.columns)
+    if stage_dir is None:
+        merged = latest_per_key(state.unionByName(batch), key, order=order).select(*state.columns)
+        return merged.unionByName(state.where(F.col(key).isNull()))
+
+    from tributary.sources.store import staged
+
+    batch = staged(batch, f"{stage_dir}/batch")
+    batch_order = batch.select(
+        F.col(key).alias("_bkey"), F.struct(*[F.col(c) for c in order]).alias("_border")
+    )
+    stored_order = F.struct(*[F.col(c) for c in order])
+    joined = state.join(batch_order, state[key] == batch_order["_bkey"], "left")
+    stored_wins = joined.where(F.col("_bkey").isNotNull() & (stored_order >= F.col("_border")))
+    kept_keys = staged(stored_wins.select(F.col(key)), f"{stage_dir}/kept_keys")
+    survivors = joined.where(F.col("_bkey").isNull() | (stored_order >= F.col("_border"))).select(*state.columns)
+    winners = batch.join(kept_keys, key, "left_anti")
+    return survivors.unionByName(winners)
 
 
 ORDER_BATCH_COLUMNS = ("OrderID", "CustomerID", "OrderDate", "TotalAmount")

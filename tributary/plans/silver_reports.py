@@ -318,13 +318,15 @@ def silver_replay_in_batches(
     log, run_ts = _log_clock(spark, tables, "orders", run_ts)
     customers = silver(spark, tables, "customers")
     groups = file_groups(log, k)
-    state_table = VersionedTable(spark, run_folder(spark, "silver_orders_replay"), sort_by=("orderdate",))
+    root = run_folder(spark, "silver_orders_replay")
+    state_table = VersionedTable(spark, f"{root}/table", sort_by=("orderdate",))
     state = silver(spark, tables, "orders")
     for group in range(max(1, k)):
         batch_files = groups.where(F.col("_group") == group).select("_file")
         batch_rows = log.join(batch_files, "_file", "left_semi")
         batch = ops.order_batch(batch_rows, customers, run_ts, keep_order=True)
-        state = state_table.commit_and_read(ops.merge_latest(state, batch, "orderid"))
+        merged = ops.merge_latest(state, batch, "orderid", stage_dir=f"{root}/merge-{group}")
+        state = state_table.commit_and_read(merged)
     return state.select(*schemas.SILVER_ORDERS.names)
 
 
