@@ -283,3 +283,14 @@ def test_feed_validation_splits_every_record(spark, sf001):
     good_seqs = {r["seq"] for r in good.select("seq").distinct().collect()}
     all_seqs = {r["seq"] for r in change_records(spark, sf001).select("seq").distinct().collect()}
     assert bad_seqs.isdisjoint(good_seqs) and bad_seqs | good_seqs == all_seqs
+
+
+def test_an_intact_empty_file_is_not_named_as_skipped(spark, scratch):
+    from tributary.plans.log_reports import read_tolerant
+
+    schema = "_seq long, OrderID string"
+    spark.createDataFrame([(1, "a")], schema).coalesce(1).write.parquet(f"{scratch}/log/part=1")
+    spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{scratch}/log/part=2")
+    rows, skipped = read_tolerant(spark, f"{scratch}/log", spark.createDataFrame([], schema).schema)
+    assert [r["_seq"] for r in rows.collect()] == [1]
+    assert skipped.count() == 0

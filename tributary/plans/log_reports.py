@@ -33,6 +33,8 @@ DATE_SCAN_COLUMNS = [
 
 
 ROWS_PER_FILE = 1_000_000
+# Every Parquet file starts and ends with these four bytes.
+PARQUET_MAGIC = b"PAR1"
 
 
 def write_partitioned(
@@ -308,8 +310,10 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
     """Rows of the readable Parquet files under ``path`` and the files skipped.
 
     Unreadable files are skipped by the reader (each logged as a warning) and
-    never retried.  Skipped files are those listed under ``path`` that yield
-    no row; the listing uses the binary-file source without reading contents.
+    never retried.  A listed file that yields no row is skipped unless it is a
+    valid, empty Parquet file: only those few candidates are read as bytes to
+    check the Parquet magic number at both ends.  The listing itself uses the
+    binary-file source without reading contents.
     """
     rows = (
         spark.read.schema(schema)
@@ -327,8 +331,17 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
         .select(F.col("path").alias("_source_file"))
     )
     read_files = rows.select("_source_file").distinct()
-    skipped = listed.join(read_files, "_source_file", "left_anti")
-    return rows, skipped
+    candidates = listed.join(read_files, "_source_file", "left_anti")
+    paths = [r["_source_file"] for r in candidates.collect()]
+    if not paths:
+        return rows, candidates
+    magic = F.lit(bytearray(PARQUET_MAGIC))
+    contents = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(paths)
+    valid = (F.col("length") >= 8) & (F.substring("content", 1, 4) == magic) & (
+        F.substring("content", -4, 4) == magic
+    )
+    empty_but_valid = contents.where(valid).select(F.col("path").alias("_source_file"))
+    return rows, candidates.join(empty_but_valid, "_source_file", "left_anti")
 
 
 def warn_skipped(skipped: DataFrame, limit: int = 1000) -> list[str]:
