@@ -63,3 +63,26 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(gold_reports.daily_sales_by_region(spark, sf001))
     schema = text.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert "event_timestamp" not in schema and "customer_name" not in schema
+
+
+def _exchanges(text: str) -> int:
+    return len(re.findall(r"(?<!Broadcast)Exchange ", text))
+
+
+def test_staged_upsert_and_ordered_merge_do_not_shuffle_the_table(spark, sf001, scratch):
+    import datetime as dt
+
+    from tributary.operators import silver as ops
+    from tributary.sources.store import staged
+    from tributary.sources.tables import bronze_log, silver
+
+    run_ts = dt.datetime(2026, 5, 1)
+    target = silver(spark, sf001, "orders")
+    batch = ops.order_batch(bronze_log(spark, sf001, "orders"), silver(spark, sf001, "customers"), run_ts)
+    upserted = ops.upsert(target, staged(batch, f"{scratch}/batch"), "orderid")
+    text = plan(upserted, mode="simple")
+    assert _exchanges(text) == 0 and "BroadcastHashJoin" in text and "LeftAnti" in text
+
+    ordered = ops.order_batch(bronze_log(spark, sf001, "orders"), silver(spark, sf001, "customers"), run_ts, keep_order=True)
+    merged = ops.merge_latest(target, ordered, "orderid", stage_dir=f"{scratch}/merge")
+    assert _exchanges(plan(merged, mode="simple")) == 0
