@@ -57,3 +57,20 @@ def test_matches_sql_at_sf001(spark, sf001, query, sql):
 def test_matches_sql_on_odd_tables(spark, odd_tables, query, sql):
     problems = compare(query(spark, odd_tables), duckdb_result(sql, odd_tables), ordered=query.__name__ in ORDERED)
     assert not problems, problems
+
+
+ZONE_SENSITIVE = {
+    "feed_lag_by_day", "feed_volume_by_hour", "late_feed_records", "incremental_scan",
+    "late_changes_outside_window", "key_metrics", "daily_sales_by_region", "bronze_ingest", "cdc_to_gold",
+}
+
+
+@pytest.mark.parametrize("query,sql", [p for p in PAIRS if p.id in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        problems = compare(query(spark, sf001), duckdb_result(sql, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert not problems, problems
