@@ -86,3 +86,13 @@ def test_staged_upsert_and_ordered_merge_do_not_shuffle_the_table(spark, sf001,
     ordered = ops.order_batch(bronze_log(spark, sf001, "orders"), silver(spark, sf001, "customers"), run_ts, keep_order=True)
     merged = ops.merge_latest(target, ordered, "orderid", stage_dir=f"{scratch}/merge")
     assert _exchanges(plan(merged, mode="simple")) == 0
+
+
+def test_key_metrics_push_the_longest_window_into_the_scan(spark, sf001):
+    import datetime as dt
+
+    from tributary.operators import gold
+    from tributary.sources.tables import silver
+
+    text = plan(gold.key_metrics(silver(spark, sf001, "orders"), dt.date(2026, 4, 30), dt.datetime(2026, 4, 30)))
+    assert "GreaterThanOrEqual(orderdate,2026-01-30)" in text

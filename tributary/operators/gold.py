@@ -100,7 +100,12 @@ def key_metrics(
     revenue over each trailing window (``as_of - n`` days on, no upper bound).
 
     Always one row per figure; empty sums are 0.  Regions play no part.
+    No figure counts an order dated before ``as_of`` minus the longest
+    window, so that bound is also applied to the raw date text, where the
+    Parquet scan can use it.
     """
+    earliest = as_of - dt.timedelta(days=max(windows, default=0))
+    orders = orders.where(F.col(date_text) >= day_text_bound(earliest))
     day = order_date(F.col(date_text))
     today = day == date_literal(as_of)
     figures = [
