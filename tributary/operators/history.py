@@ -171,3 +171,31 @@ def revenue_by_status(statuses: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.groupBy("status").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalamount")).alias("revenue")
     )
+
+
+def category_orders_by_day(bronze_orders: DataFrame, bronze_products: DataFrame) -> DataFrame:
+    """Distinct orders and ordered items per order date and product category.
+
+    Each order counts in its latest version (its item list and order date);
+    each distinct product of the list counts once as an item, under the
+    product's latest category (null when the product or its category is
+    unknown).  An order with products of several categories counts once in
+    each.  Orders without a valid order date are left out.
+
+    The item-to-category join is against one row per product; a best-seller
+    in very many orders is a hot key on the item side, which the broadcast
+    of the small product side (or AQE's skew split) absorbs.
+    """
+    latest_orders = latest_per_key(bronze_orders, "OrderID", columns=["OrderID", "OrderDate", "ProductIDs"])
+    items = latest_orders.select(
+        "OrderID",
+        order_date(F.col("OrderDate")).alias("order_date"),
+        F.explode(F.array_distinct(F.filter("ProductIDs", lambda p: p.isNotNull()))).alias("productid"),
+    ).where(F.col("order_date").isNotNull())
+    categories = latest_per_key(bronze_products, "ProductID", columns=["ProductID", "Category"]).select(
+        F.col("ProductID").alias("productid"), F.col("Category").alias("category")
+    )
+    joined = items.join(categories, "productid", "left")
+    return joined.groupBy("order_date", "category").agg(
+        F.count_distinct("OrderID").alias("orders"), F.count(F.lit(1)).alias("items")
+    )

@@ -412,3 +412,34 @@ SELECT s.status, count(*) AS orders, CAST(sum(CAST(o.totalamount AS DECIMAL(18,
 FROM silver_orders o LEFT JOIN s ON s.orderid = o.orderid
 GROUP BY s.status
 """
+
+
+def category_orders_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct orders and ordered items per order date and product category,
+    from the latest order item lists and the latest product categories."""
+    return history.category_orders_by_day(bronze_log(spark, tables, "orders"), bronze_log(spark, tables, "products"))
+
+
+CATEGORY_ORDERS_BY_DAY_SQL = f"""
+WITH o AS (
+  SELECT * FROM (
+    SELECT OrderID, OrderDate, ProductIDs, row_number() OVER (
+      PARTITION BY OrderID ORDER BY _seq DESC, _event_timestamp DESC, _file DESC) AS rn
+    FROM bronze_orders WHERE OrderID IS NOT NULL
+  ) WHERE rn = 1
+), i AS (
+  SELECT DISTINCT OrderID, {_order_date_sql("OrderDate")} AS order_date,
+         unnest(list_filter(ProductIDs, lambda x: x IS NOT NULL)) AS productid
+  FROM o
+), p AS (
+  SELECT ProductID AS productid, Category AS category FROM (
+    SELECT ProductID, Category, row_number() OVER (
+      PARTITION BY ProductID ORDER BY _seq DESC, _event_timestamp DESC, _file DESC) AS rn
+    FROM bronze_products WHERE ProductID IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT i.order_date, p.category, count(DISTINCT i.OrderID) AS orders, count(*) AS items
+FROM i LEFT JOIN p ON p.productid = i.productid
+WHERE i.order_date IS NOT NULL
+GROUP BY i.order_date, p.category
+"""
