@@ -20,3 +20,9 @@ def test_command_line_writes_a_result(spark, sf001, scratch):
     assert sorted(r["metric_name"] for r in rows) == sorted(
         ["orders_today", "revenue_today", "revenue_7d", "revenue_30d", "revenue_90d"]
     )
+
+
+def test_command_line_passes_other_parameters(spark, sf001, scratch):
+    out = os.path.join(scratch, "report")
+    main(["sales_report", sf001, "--param", "limit=5", "--out", out])
+    assert spark.read.parquet(out).count() == 5

@@ -1,7 +1,12 @@
 """Command line: run one job or report over a folder of tables.
 
     python -m tributary <name> <tables folder> [--as-of YYYY-MM-DD]
-        [--run-ts YYYY-MM-DDTHH:MM:SS] [--out PATH] [--show N] [--master URL]
+        [--run-ts YYYY-MM-DDTHH:MM:SS] [--param NAME=VALUE ...] [--out PATH]
+        [--show N] [--master URL]
+
+``--param`` sets any other parameter of the query (``refresh_days=7``,
+``k=2``, ``since=2026-06-01T00:00:00``); values are converted by the
+parameter's annotated type.
 
 With ``--out`` the result is written there as Parquet; otherwise the first
 ``--show`` rows are printed.
@@ -33,6 +38,22 @@ def runnable() -> dict:
     return found
 
 
+CONVERTERS = {
+    "int": int,
+    "float": float,
+    "dt.date": dt.date.fromisoformat,
+    "dt.datetime": dt.datetime.fromisoformat,
+    "str": str,
+}
+
+
+def convert(parameter: inspect.Parameter, text: str):
+    """Convert command-line text by the parameter's annotation (``int``,
+    ``dt.date | None``, ...); unknown annotations keep the text."""
+    annotation = str(parameter.annotation).split("|")[0].strip()
+    return CONVERTERS.get(annotation, str)(text)
+
+
 def main(argv: list[str] | None = None) -> None:
     available = runnable()
     parser = argparse.ArgumentParser(prog="python -m tributary", description=__doc__.split("\n")[0])
@@ -40,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables")
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--run-ts", type=dt.datetime.fromisoformat)
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
@@ -52,6 +74,11 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if args.run_ts is not None and "run_ts" in params:
         kwargs["run_ts"] = args.run_ts
+    for item in args.param:
+        name, _, text = item.partition("=")
+        if name not in params or name in ("spark", "tables"):
+            parser.error(f"{args.name} has no parameter {name!r}")
+        kwargs[name] = convert(params[name], text)
     spark = build_session(args.master, app=f"tributary-{args.name}")
     result = function(spark, args.tables, **kwargs)
     if args.out:
