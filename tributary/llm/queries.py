@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, exact_dedup, licenses, mixing, page_text, quality, sharding, toxicity
+from tributary.llm import bpe, exact_dedup, licenses, mixing, near_copies, page_text, quality, sharding, toxicity, training_order
 from tributary.sources.tables import read_table
 
 
@@ -75,3 +75,16 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_copy_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents linked by similar wording."""
+    found = near_copies.near_copies(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as token sequences in training order."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = bpe.encoded(read_table(spark, tables, "documents").select("doc_id", "text"), ranks)
+    return training_order.ordered(training_order.packed(tokens, end_id=50256))
