@@ -47,8 +47,8 @@ AROUND = set(
 )
 #: Words that name the main text.
 MAIN = set("article content entry main post story".split())
-#: Pages' worth of such names that the model starts from.
-PRIOR = 50.0
+#: The most that one sign other than these names can say (in log-odds).
+LIMIT = 1.0
 
 
 @dataclass
@@ -144,29 +144,43 @@ def marked_content(page: Page) -> list[int] | None:
     return labels
 
 
+def parts(page: Page) -> tuple[list[bool], list[bool]]:
+    """Which elements are named as something around a main text, and which as one."""
+    named = [names | {tag} for names, tag in zip(page.names, page.tags)]
+    return [bool(n & AROUND) for n in named], [bool(n & MAIN) for n in named]
+
+
 @dataclass
 class Model:
-    """Log-odds of content per sign, and the probability of content below other elements and below content."""
+    """Log-odds of content per sign, and the probability of content for a child,
+    by its parent's label and by whether the child is named as a main text."""
 
     weights: dict[str, float]
-    below: tuple[float, float]
+    below: dict[tuple[int, bool], float]
 
     def content(self, page: Page) -> list[float]:
-        """Each element's probability of being content, by sum-product messages."""
+        """Each element's probability of being content, by sum-product messages.
+
+        Elements named as something else are known not to be content.  They
+        stand in main texts and outside alike, so they say nothing about their
+        parents.
+        """
+        around, main = parts(page)
         up = []  # what an element and all below it say, as a ratio of content to other
-        for found in signs(page):
-            up.append(math.exp(max(-20.0, min(20.0, sum(self.weights.get(s, 0.0) for s in found)))))
+        for known, found in zip(around, signs(page)):
+            up.append(0.0 if known else math.exp(sum(self.weights.get(s, 0.0) for s in found)))
         to_parent = [1.0] * len(up)
         for node in range(len(up) - 1, 0, -1):
-            other, same = self.below
+            if around[node]:
+                continue
+            other, same = self.below[0, main[node]], self.below[1, main[node]]
             to_parent[node] = (1 - same + same * up[node]) / (1 - other + other * up[node])
-            up[page.parents[node]] = max(1e-30, min(1e30, up[page.parents[node]] * to_parent[node]))
+            up[page.parents[node]] = min(1e30, up[page.parents[node]] * to_parent[node])
         belief = [up[0]] * len(up)
         for node in range(1, len(up)):
             above = belief[page.parents[node]] / to_parent[node]  # without what this element said itself
-            other, same = self.below
-            from_parent = (other + same * above) / (1 - other + (1 - same) * above)
-            belief[node] = max(1e-30, min(1e30, up[node] * from_parent))
+            other, same = self.below[0, main[node]], self.below[1, main[node]]
+            belief[node] = min(1e30, up[node] * (other + same * above) / (1 - other + (1 - same) * above))
         return [b / (1 + b) for b in belief]
 
     def text(self, html: str | None) -> str:
@@ -191,36 +205,34 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             labels = marked_content(page)
             if labels is None:
                 continue
+            main = parts(page)[1]
             for node, found in enumerate(signs(page)):
                 counts.update((labels[node], sign) for sign in found)
                 if node:
-                    counts[labels[node], f"below {labels[page.parents[node]]}"] += 1
+                    counts[labels[node], f"below {labels[page.parents[node]]} {main[node]}"] += 1
     yield pd.DataFrame([(label, sign, n) for (label, sign), n in counts.items()], columns=["label", "sign", "n"])
 
 
 def fit(pages: DataFrame, most: int = LABELLED_PAGES) -> Model:
     """Count the potentials on up to ``most`` pages that mark their main text.
 
-    Names of page parts start with a prior, so the model also knows parts that
-    those pages lack.  Without any such page only the prior is left.
+    Without any such page the names of page parts and a prior on how labels
+    pass from parent to child are left.
     """
     ship_package(pages.sparkSession)
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html").limit(most)
     counted = marked.mapInPandas(_count, "label int, sign string, n long").groupBy("label", "sign").agg(F.sum("n").alias("n"))
     counts = Counter({(r["label"], r["sign"]): float(r["n"]) for r in counted.collect()})
-    for kind in ("tag", "name"):
-        for label, names in ((0, AROUND), (1, MAIN)):
-            counts.update({(label, f"{kind} {name}"): PRIOR for name in names})
-    below = []
-    for parent, guess in ((0, 0.05), (1, 0.95)):
-        yes, no = counts.pop((1, f"below {parent}"), 0.0), counts.pop((0, f"below {parent}"), 0.0)
-        below.append(min(0.98, max(0.02, (yes + 20 * guess) / (yes + no + 20))))
+    below = {}
+    for (parent, main), guess in {(0, False): 0.01, (0, True): 0.9, (1, False): 0.99, (1, True): 0.99}.items():
+        yes, no = (counts.pop((label, f"below {parent} {main}"), 0.0) for label in (1, 0))
+        below[parent, main] = min(0.99, max(0.001, (yes + 20 * guess) / (yes + no + 20)))
     totals = [1 + sum(n for (label, sign), n in counts.items() if label == k and sign.startswith("tag ")) for k in (0, 1)]
-    weights = {
-        sign: math.log((counts[1, sign] + 0.5) / totals[1]) - math.log((counts[0, sign] + 0.5) / totals[0])
-        for sign in {sign for _, sign in counts}
-    }
-    return Model(weights, (below[0], below[1]))
+    weights = {}
+    for sign in {sign for _, sign in counts}:
+        odds = math.log((counts[1, sign] + 0.5) / totals[1]) - math.log((counts[0, sign] + 0.5) / totals[0])
+        weights[sign] = max(-LIMIT, min(LIMIT, odds))
+    return Model(weights, below)
 
 
 def extracted(pages: DataFrame, model: Model) -> DataFrame:
