@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order times are text in exactly this form; anything else has no date.
-ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Audit stamps are ISO text with microseconds, e.g. 2026-04-30T23:58:45.716246.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

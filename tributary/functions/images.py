@@ -64,7 +64,8 @@ def decode_attribute(parsed: Column, name: str, data_type: T.DataType) -> Column
     if isinstance(data_type, T.StringType):
         return value.getField("S")
     if isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType, T.LongType, T.IntegerType)):
-        return value.getField("N").try_cast(data_type)
+        number = value.getField("N")
+        return F.when(number_is_valid(number), number.try_cast(data_type))
     if isinstance(data_type, T.BooleanType):
         return value.getField("BOOL")
     if isinstance(data_type, T.ArrayType):

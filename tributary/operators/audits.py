@@ -11,14 +11,18 @@ from tributary.operators.feed import removed_keys
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose customer id is null, empty or unknown, grouped by that id."""
+    """Orders whose customer id is null, empty or unknown, grouped by that id.
+
+    Orders are summed up per customer before the join, so a customer with very
+    many orders is one row there.
+    """
     known = customers.where(F.col("customerid").isNotNull() & (F.col("customerid") != "")).select(
         "customerid"
     )
-    orphans = orders.join(known, "customerid", "left_anti")
-    return orphans.groupBy("customerid").agg(
+    totals = orders.groupBy("customerid").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalamount")).alias("revenue")
     )
+    return totals.join(known, "customerid", "left_anti")
 
 
 def stale_regions(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -105,6 +105,27 @@ def decode_entity_images(changes: DataFrame, entity: str) -> DataFrame:
     return decode_images(records, ENTITY_ATTRIBUTES[entity])
 
 
+TAG_TYPES = {"S": T.StringType(), "N": T.DoubleType(), "BOOL": T.BooleanType(), "L": T.ArrayType(T.StringType())}
+
+
+def found_attributes(changes: DataFrame) -> dict[str, T.DataType]:
+    """Every attribute of the stored images with the type to decode it to.
+
+    Known attributes have their declared types.  Others take the type of their
+    most frequent tag; those that only have tags without a decoded form are left
+    out.  Only the list of names and tags reaches the driver.
+    """
+    tags = filter_changes(changes).select(F.explode(attribute_tags(F.col("new_image"))).alias("name", "value"))
+    counts = tags.select("name", F.explode(F.map_keys("value")).alias("tag")).groupBy("name", "tag").count()
+    found = dict(all_attributes())
+    taken = {name.lower() for name in found}
+    for row in counts.where(F.col("tag").isin(*TAG_TYPES)).orderBy(F.desc("count"), "name", "tag").collect():
+        if row["name"].lower() not in taken:
+            taken.add(row["name"].lower())
+            found[row["name"]] = TAG_TYPES[row["tag"]]
+    return found
+
+
 def to_bronze(
     changes: DataFrame,
     run_ts: dt.datetime | Column,

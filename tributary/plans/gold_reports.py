@@ -240,7 +240,9 @@ def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def future_dated_orders(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:
     """Current orders dated after ``as_of``."""
-    orders, as_of, _ = _orders_clock(spark, tables, as_of, None)
+    orders = silver(spark, tables, "orders")
+    if as_of is None:
+        as_of = resolve_as_of(None, resolve_run_ts(None, orders, "event_timestamp"))
     return gold.future_dated(orders, as_of)
 
 
@@ -252,6 +254,16 @@ SELECT orderid, order_date, totalamount,
 FROM o CROSS JOIN p WHERE order_date > CAST(p.run_ts AS DATE)
 """
 
+
+def register_marts(spark: SparkSession, tables: str) -> list[str]:
+    """Register the product and key metrics marts as temporary views, so that
+    dashboards query them with SQL like the stored tables."""
+    marts = {"product_performance": product_performance, "key_metrics": key_metrics}
+    for name, mart in marts.items():
+        mart(spark, tables).createOrReplaceTempView(name)
+    return list(marts)
+
+
 # Dashboard panels over the daily mart registered as a view named {mart}.
 DASHBOARD_PANELS = {
     "region_totals": """

@@ -29,9 +29,7 @@ from tributary.sources.tables import bronze_log, change_records, daily_sales_his
 log = logging.getLogger(__name__)
 
 ENTITY_KEYS = {"orders": "OrderID", "products": "ProductID", "customers": "CustomerID"}
-CURSOR_SCHEMA = T.StructType(
-    [T.StructField("cursor", T.TimestampNTZType()), T.StructField("saved_at", T.TimestampNTZType())]
-)
+PROCESSED_SCHEMA = T.StructType([T.StructField("_file", T.StringType())])
 
 
 def ingest_changes(
@@ -40,9 +38,11 @@ def ingest_changes(
     """Bronze ingest: keep inserts and modifies with an image, decode them, stamp
     metadata and append date-partitioned snappy Parquet, one log per table.
 
+    Without ``attributes`` every attribute that the images hold is decoded.
     Returns the number of records written, counted by an observation on the
     write itself rather than by a second pass.
     """
+    attributes = attributes or feed.found_attributes(changes)
     rows = feed.to_bronze(changes, run_ts, attributes)
     written = Observation("bronze_ingest")
     logstore.write_logs(rows.observe(written, F.count(F.lit(1)).alias("rows")), logs)
@@ -76,7 +76,7 @@ def read_ingested(spark: SparkSession, logs: str) -> DataFrame:
 
 @dataclass
 class CurrentState:
-    """The current-state tables and the progress cursor of a silver job."""
+    """The current-state tables of a silver job and its record of processed files."""
 
     root: str
     spark: SparkSession
@@ -94,19 +94,9 @@ class CurrentState:
         default = self.initial.get(entity)
         return self.table(entity).read(default=default)
 
-    def cursor_table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/_cursor", CURSOR_SCHEMA)
-
-    def cursor(self) -> dt.datetime | None:
-        table = self.cursor_table()
-        if table.latest_path() is None:
-            return None
-        return table.read().agg(F.max("cursor").alias("c")).first()["c"]
-
-    def save_cursor(self, cursor: dt.datetime | None, run_ts: dt.datetime) -> None:
-        cursor_value = ts_literal(cursor) if cursor is not None else F.lit(None).cast("timestamp_ntz")
-        row = self.spark.range(1).select(cursor_value.alias("cursor"), ts_literal(run_ts).alias("saved_at"))
-        self.cursor_table().commit(row)
+    def processed(self) -> VersionedTable:
+        """Names of the log files that earlier runs have merged."""
+        return VersionedTable(self.spark, f"{self.root}/_processed_files", PROCESSED_SCHEMA)
 
 
 def refresh_silver(
@@ -117,44 +107,44 @@ def refresh_silver(
     first_run_lookback: dt.timedelta | None = None,
 ) -> dict[str, dict[str, int]]:
     """Incremental silver job over raw-log DataFrames (with ``_file`` and
-    ``_file_modified``): read rows of files modified after the cursor, keep
-    the last change per key, upsert customers first, then orders enriched
-    with the upserted customers, then products; save the cursor.
-
-    ``since`` overrides the stored cursor; with neither, every row is new,
-    unless ``first_run_lookback`` limits a first run to files modified within
-    that span before ``run_ts``.
-    Entities without new rows are skipped, the cursor is saved also on empty
-    runs, and a rerun with no new files changes nothing.  Returns per-entity
-    counts: files and rows read, keys after keeping the last change.
+    ``_file_modified``): read the rows of files that no earlier run has read,
+    keep the last change per key, upsert customers first, then orders enriched
+    with the upserted customers, then products; record the files.
+
+    Files are told apart by name, not by time: a slow writer may publish a file
+    that is older than one already read.  ``since`` reads the files modified
+    after it instead, processed or not.  ``first_run_lookback`` limits a first
+    run to files modified within that span before ``run_ts``.
+    Entities without new rows are skipped, and a rerun with no new files
+    changes nothing.  Returns per-entity counts: files and rows read, keys
+    after keeping the last change.
     """
-    since = since if since is not None else state.cursor()
-    if since is None and first_run_lookback is not None:
+    processed = state.processed()
+    first_run = processed.latest_path() is None
+    if since is None and first_run and first_run_lookback is not None:
         since = run_ts - first_run_lookback
     new = {}
     summaries = []
     for entity, rows in logs.items():
         if since is not None:
             rows = rows.where(F.col("_file_modified") > ts_literal(since))
+        elif not first_run:
+            rows = rows.join(processed.read(), "_file", "left_anti")
         new[entity] = rows
         summaries.append(
             rows.agg(
                 F.count_distinct("_file").alias("files_read"),
                 F.count(F.lit(1)).alias("rows_read"),
                 F.count_distinct(ENTITY_KEYS[entity]).alias("keys_after_dedup"),
-                F.max("_file_modified").alias("newest"),
             ).select(F.lit(entity).alias("entity"), "*")
         )
-    # One job computes every entity's counts and the newest file time.
+    # One job computes every entity's counts.
     combined = summaries[0]
     for summary in summaries[1:]:
         combined = combined.unionByName(summary)
-    counts: dict[str, dict[str, int]] = {}
-    newest_file = since
-    for row in combined.collect():
-        counts[row["entity"]] = {k: int(row[k]) for k in ("files_read", "rows_read", "keys_after_dedup")}
-        if row["newest"] is not None and (newest_file is None or row["newest"] > newest_file):
-            newest_file = row["newest"]
+    counts = {
+        row["entity"]: {k: int(row[k]) for k in ("files_read", "rows_read", "keys_after_dedup")} for row in combined.collect()
+    }
     batches = f"{state.root}/_batches/{uuid.uuid4().hex[:12]}"
     if counts.get("customers", {}).get("rows_read"):
         batch = staged(ops.customer_batch(new["customers"], run_ts), f"{batches}/customers")
@@ -165,22 +155,35 @@ def refresh_silver(
     if counts.get("products", {}).get("rows_read"):
         batch = staged(ops.product_batch(new["products"], run_ts), f"{batches}/products")
         state.table("products").commit(ops.upsert(state.read("products"), batch, "productid"))
-    state.save_cursor(newest_file, run_ts)
+    if first_run or any(count["files_read"] for count in counts.values()):
+        files = processed.read()
+        for rows in logs.values() if first_run else new.values():
+            files = files.unionByName(rows.select("_file"))
+        processed.commit(files.where("_file is not null").distinct())
     log.info("silver refresh counts %s", counts)
     return counts
 
 
 def silver_refresh(
-    spark: SparkSession, tables: str, since: dt.datetime | None = None, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    tables: str,
+    since: dt.datetime | None = None,
+    run_ts: dt.datetime | None = None,
+    state_folder: str | None = None,
 ) -> DataFrame:
-    """Run the incremental silver job over the stored raw logs, starting from the
-    stored current-state tables, and return the orders table after the run."""
-    logs = {entity: bronze_log(spark, tables, entity) for entity in ("customers", "orders", "products")}
+    """Run the incremental silver job over the stored raw logs and return the
+    orders table after the run.
+
+    With ``state_folder`` the job goes on where its last run there ended;
+    without, it starts from the stored current-state tables in a new folder.
+    Log files that can't be read are skipped; each is named in a warning.
+    """
+    logs = {entity: bronze_log(spark, tables, entity, tolerate_corrupt=True) for entity in ("customers", "orders", "products")}
     run_ts = run_ts or newest(logs["orders"], F.col("_event_timestamp").try_cast("timestamp_ntz")) or dt.datetime(
         1970, 1, 1
     )
     state = CurrentState(
-        run_folder(spark, "silver"), spark, {e: silver(spark, tables, e) for e in ("customers", "orders", "products")}
+        state_folder or run_folder(spark, "silver"), spark, {e: silver(spark, tables, e) for e in ("customers", "orders", "products")}
     )
     refresh_silver(state, logs, run_ts, since)
     return state.read("orders")
@@ -226,15 +229,22 @@ def gold_refresh(
     as_of: dt.date | None = None,
     refresh_days: int = gold.REFRESH_DAYS,
     run_ts: dt.datetime | None = None,
+    marts_folder: str | None = None,
 ) -> DataFrame:
     """Refresh all three marts from the stored current-state tables and return
-    the daily mart after the refresh."""
+    the daily mart after the refresh.
+
+    With ``marts_folder`` the trailing window is replaced in the daily mart that
+    the last run left there; a first run starts from the stored history.
+    """
     orders = silver(spark, tables, "orders")
     run_ts = run_ts or newest(orders, F.col("event_timestamp").try_cast("timestamp_ntz")) or dt.datetime(1970, 1, 1)
     as_of = resolve_as_of(as_of, run_ts)
-    root = run_folder(spark, "gold")
+    root = marts_folder or run_folder(spark, "gold")
+    mart = VersionedTable(spark, f"{root}/daily_sales_by_region", schemas.DAILY_SALES)
+    history = mart.read(default=daily_sales_history(spark, tables))
     paths = refresh_gold(
-        spark, orders, silver(spark, tables, "products"), daily_sales_history(spark, tables), root, as_of, run_ts, refresh_days
+        spark, orders, silver(spark, tables, "products"), history, root, as_of, run_ts, refresh_days
     )
     return spark.read.schema(schemas.DAILY_SALES).parquet(paths["daily_sales_by_region"])
 

@@ -19,7 +19,7 @@ from tributary import schemas
 from tributary.functions.dates import ts_literal
 from tributary.operators import audits, history
 from tributary.plans.clock import newest_iso
-from tributary.sources.logs import clustered, date_range_filter, files_by_size
+from tributary.sources.logs import balanced, date_range_filter
 from tributary.sources.store import VersionedTable, run_folder
 from tributary.sources.tables import bronze_log, change_records, silver
 
@@ -32,7 +32,6 @@ DATE_SCAN_COLUMNS = [
 ]
 
 
-ROWS_PER_FILE = 1_000_000
 # Every Parquet file starts and ends with these four bytes.
 PARQUET_MAGIC = b"PAR1"
 
@@ -41,12 +40,11 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partitions: Sequence[str] = schemas.PARTITION_COLUMNS,
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Write ``df`` as snappy Parquet partitioned by ``partitions``, with about
-    ``rows_per_file`` rows per file in every partition."""
+    """Write ``df`` as snappy Parquet partitioned by ``partitions``, in few
+    files of even size."""
     (
-        clustered(df, partitions, files_by_size(df, partitions, rows_per_file))
+        balanced(df, partitions)
         .write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(*partitions)
@@ -275,12 +273,9 @@ FROM c LEFT JOIN silver_products p ON p.productid = c.productid
 """
 
 
-def compact_log(
-    spark: SparkSession, log_path: str, table: VersionedTable, schema=None, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Rewrite a year/month/day-partitioned log as a new version with about
-    ``rows_per_file`` rows per file (one file for a small partition), and
-    return the compacted log read back.
+def compact_log(spark: SparkSession, log_path: str, table: VersionedTable, schema=None) -> DataFrame:
+    """Rewrite a year/month/day-partitioned log as a new version with few files
+    of even size (one for a small partition), and return it read back.
 
     The new version becomes visible only when every file is committed, so
     readers see either the old files or the compacted ones, never a mix.
@@ -290,7 +285,7 @@ def compact_log(
         reader = reader.schema(schema)
     rows = reader.parquet(log_path)
     partitions = schemas.PARTITION_COLUMNS
-    compacted = clustered(rows, partitions, files_by_size(rows, partitions, rows_per_file))
+    compacted = balanced(rows, partitions)
     path = table.commit(compacted, partition_by=partitions)
     back = spark.read.option("basePath", path)
     if schema is not None:
@@ -344,12 +339,10 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
     return rows, candidates.join(empty_but_valid, "_source_file", "left_anti")
 
 
-def warn_skipped(skipped: DataFrame, limit: int = 1000) -> list[str]:
-    """Log a warning naming each skipped file (up to ``limit``) and return them."""
-    names = [r["_source_file"] for r in skipped.limit(limit).collect()]
-    for name in names:
-        log.warning("skipped unreadable file %s", name)
-    return names
+def warn_skipped(skipped: DataFrame) -> None:
+    """Log a warning for each skipped file, reading their names partition by partition."""
+    for row in skipped.toLocalIterator():
+        log.warning("skipped unreadable file %s", row["_source_file"])
 
 
 

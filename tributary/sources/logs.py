@@ -39,44 +39,20 @@ def log_read_schema(attributes: Mapping[str, T.DataType]) -> T.StructType:
     return T.StructType(fields)
 
 
-def clustered(rows: DataFrame, partitions: Sequence[str], files_per_partition: int | Column) -> DataFrame:
-    """Rows shuffled so that each output partition value is written by at most
-    ``files_per_partition`` tasks.
-
-    Clustering by the partition values alone would send all rows of one value
-    (a whole ingest date) to a single task; a deterministic hash of the row
-    spreads each value over several tasks, and a retried task sees the same
-    rows.  AQE coalesces the shuffle partitions that end up small.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), files_per_partition)
-    return rows.repartition(*[F.col(c) for c in partitions], salt)
-
-
-def files_by_size(rows: DataFrame, partitions: Sequence[str], rows_per_file: int) -> Column:
-    """Number of files for each row's partition value: its row count divided by
-    ``rows_per_file``, at least one.  Counting is one aggregate returning one
-    row per partition value."""
-    counts = rows.groupBy(*partitions).count().collect()
-    if not counts:
-        return F.lit(1)
-    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in partitions])
-    entries = []
-    for row in counts:
-        value = "\u0001".join("" if row[c] is None else str(row[c]) for c in partitions)
-        entries += [F.lit(value), F.lit(max(1, -(-row["count"] // rows_per_file)))]
-    return F.coalesce(F.create_map(*entries)[key], F.lit(1))
-
-
-def write_logs(rows: DataFrame, logs: str, mode: str = "append", files_per_partition: int = 8) -> None:
-    """Append raw-log rows (``to_bronze`` output) under ``logs``.
-
-    Each (table, ingest date) is written by at most ``files_per_partition``
-    tasks, so the log neither fills with one small file per task and
-    partition nor funnels a large batch through one writer.  An empty batch
-    writes no data files.
+def balanced(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Rows gathered by the output's partition values, for few files of even size.
+
+    Spark merges partitions that are small and splits those that are large, so
+    a single large date is written by many tasks.
     """
+    return rows.hint("rebalance", *[F.col(c) for c in partitions])
+
+
+def write_logs(rows: DataFrame, logs: str, mode: str = "append") -> None:
+    """Append raw-log rows (``to_bronze`` output) under ``logs``.  An empty batch
+    writes no data files."""
     out = rows.withColumn(TABLE_PARTITION, F.col("_table_name"))
-    out = clustered(out, LOG_PARTITIONS, F.lit(files_per_partition))
+    out = balanced(out, LOG_PARTITIONS)
     (
         out.write.mode(mode)
         .option("compression", "snappy")

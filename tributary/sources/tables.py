@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tributary import schemas
+from tributary.sources.store import is_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,14 +26,36 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The table's files as a stream, all available ones at once unless limited.
+
+    A table that is a folder is streamed as such.  Spark streams no single file,
+    so a table that is one file is picked by name from the folder around it.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def change_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_records", schemas.CHANGE_RECORD)
 
 
-def bronze_log(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """A stored raw log with its provenance (``_file``, ``_file_modified``) columns."""
+def bronze_log(spark: SparkSession, folder: str, entity: str, tolerate_corrupt: bool = False) -> DataFrame:
+    """A stored raw log with its provenance (``_file``, ``_file_modified``) columns.
+
+    ``tolerate_corrupt`` skips files that can't be read, each with a warning in
+    the executor log.
+    """
     schema = schemas.log_schema(schemas.ENTITY_ATTRIBUTES[entity], provenance=True)
-    return read_table(spark, folder, f"bronze_{entity}", schema)
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", str(tolerate_corrupt).lower())
+    return reader.parquet(table_path(folder, f"bronze_{entity}"))
 
 
 def silver(spark: SparkSession, folder: str, entity: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tributary import schemas
 from tributary.operators import feed
 from tributary.plans.clock import newest
 from tributary.plans.jobs import read_ingested
-from tributary.sources.feed import read_feed, stream_feed
+from tributary.sources.feed import read_feed
 from tributary.sources.logs import LOG_PARTITIONS, TABLE_PARTITION
 from tributary.sources.store import run_folder
-from tributary.sources.tables import table_path
+from tributary.sources.tables import stream_table, table_path
 from tributary.streaming.runner import run_available
 
 
@@ -39,14 +40,16 @@ def bronze_writer(
     )
 
 
-def bronze_ingest_stream(spark: SparkSession, tables: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def bronze_ingest_stream(
+    spark: SparkSession, tables: str, run_ts: dt.datetime | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Ingest the change feed as a stream, run to completion, then restarted once
     (which finds nothing new), and return the logs read back."""
     source = table_path(tables, "change_records")
     run_ts = run_ts or newest(read_feed(spark, source), F.col("arrived_at")) or dt.datetime(1970, 1, 1)
     root = run_folder(spark, "bronze_stream")
     for _ in range(2):
-        changes = stream_feed(spark, tables, glob="change_records.parquet", max_files_per_trigger=1)
+        changes = stream_table(spark, tables, "change_records", schemas.CHANGE_RECORD, max_files_per_trigger)
         run_available(bronze_writer(changes, f"{root}/logs", f"{root}/checkpoint", run_ts))
     return read_ingested(spark, f"{root}/logs")
 
@@ -67,11 +70,11 @@ def dedup_writer(changes: DataFrame, out: str, checkpoint: str) -> DataStreamWri
     )
 
 
-def feed_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
+def feed_dedup_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deduplicate the change feed as a stream, restarted once, and return the output."""
     root = run_folder(spark, "feed_dedup")
     for _ in range(2):
-        changes = stream_feed(spark, tables, glob="change_records.parquet", max_files_per_trigger=1)
+        changes = stream_table(spark, tables, "change_records", schemas.CHANGE_RECORD, max_files_per_trigger)
         run_available(dedup_writer(changes, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(read_feed(spark, table_path(tables, "change_records")).schema).parquet(f"{root}/out")
 
