@@ -19,7 +19,7 @@ from tributary.llm.common import SPACE, WORD, saved, text_of
 
 #: Rows that rules are measured on; they set the order of the rules, never the verdict.
 SAMPLE_ROWS = 2000
-#: Words in a window that counts as repeated when it occurs twice.
+#: Words in a window that counts as repeated when it occurs twice; windows are hashed by doubling.
 WINDOW = 8
 
 
@@ -32,13 +32,13 @@ class Rule:
 def text_rules() -> list[Rule]:
     """Signs of text that no reader would miss.  Each is far from what prose reaches."""
     text = text_of()
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    solid = F.length(F.regexp_replace(text, SPACE, ""))
+    only = lambda others: F.length(F.regexp_replace(text, others, ""))  # whole runs of the others go at once
+    letters, solid = only(r"\P{L}+"), only(SPACE)
     return [
         Rule("few_letters", letters * 2 < solid),
-        Rule("shouting", F.regexp_count(text, F.lit(r"\p{Lu}")) * 2 > letters),
+        Rule("shouting", only(r"\P{Lu}+") * 2 > letters),
         Rule("many_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")) * 10 > solid),
-        Rule("endless_words", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]{60,}")) * 20 > F.regexp_count(text, F.lit(WORD))),
+        Rule("endless_words", solid > 30 * (F.length(text) - solid + 1)),
         Rule("one_character_run", text.rlike(r"([^\x20\x09-\x0D_=*.-])\1{49}")),
     ]
 
@@ -62,6 +62,10 @@ def rejected(rules: Sequence[Rule]) -> Column:
     return cascade.otherwise(False)
 
 
+def _joined(step: int) -> Column:
+    return F.transform("_hashes", lambda h, i: F.xxhash64(h, F.get("_hashes", i + step)))
+
+
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long).
 
@@ -80,11 +84,10 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "_lines": lines,
         "_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
     }).withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(1)))
-    windows = counted.drop("_words", "_lines").withColumn(
-        "_windows",
-        F.when(F.size("_hashes") > WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice("_hashes", i, WINDOW)))),
-    )
+    windows = counted.drop("_words", "_lines")
+    for step in (1, 2, 4):  # hashes of 2, 4 and then 8 words, each from two of the last
+        windows = windows.withColumn("_hashes", _joined(step))
+    windows = windows.withColumn("_windows", F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     by_hash = windows.drop("_hashes").withColumn(
         "_by_hash",
