@@ -42,8 +42,10 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 
 @lru_cache
 def character_classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    classes = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    """The class of every code point.  Letters and numbers lie in the first four planes of Unicode alone."""
+    kinds, planes = {"L": LETTER, "N": NUMBER}, 4 << 16
+    classes = np.full(0x110000, OTHER, np.uint8)
+    classes[:planes] = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(planes)), np.uint8, planes)
     classes[WHITE_SPACE] = SPACE
     return classes
 
