@@ -129,29 +129,28 @@ FROM {table} CROSS JOIN c WHERE _file LIKE '%.parquet' AND _file_modified > c.si
 )
 
 UNION_COLUMNS = ["_seq", "_table_name", "_event_name", "_event_timestamp", "_file", "OrderID", "ProductID", "CustomerID", "Name"]
+UNION_SCHEMA = ", ".join(f"{c} {'long' if c == '_seq' else 'string'}" for c in UNION_COLUMNS)
 
 
-def read_union_by_name(spark: SparkSession, paths: Sequence[str], tolerate_corrupt: bool = True) -> DataFrame:
+def read_union_by_name(
+    spark: SparkSession, paths: Sequence[str], tolerate_corrupt: bool = True, schema=None
+) -> DataFrame:
     """Parquet files whose columns differ, read in one scan as one table.
 
-    Footers are merged by column name (``mergeSchema``), so a column absent
-    from a file reads as null for its rows; unreadable files are skipped with
-    a warning when ``tolerate_corrupt`` is set.
+    A column absent from a file reads as null for its rows.  ``schema`` names
+    the columns to read; without it every file's footer is read first to find
+    them all.  Unreadable files are skipped with a warning when
+    ``tolerate_corrupt`` is set.
     """
-    return (
-        spark.read.option("mergeSchema", "true")
-        .option("ignoreCorruptFiles", "true" if tolerate_corrupt else "false")
-        .parquet(*paths)
-    )
+    reader = spark.read.option("ignoreCorruptFiles", "true" if tolerate_corrupt else "false")
+    reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
+    return reader.parquet(*paths)
 
 
 def bronze_union_by_name(spark: SparkSession, tables: str) -> DataFrame:
     """The three entity logs read as one table, columns matched by name."""
     paths = [f"{tables.rstrip('/')}/{table}.parquet" for _, table in ENTITY_LOGS]
-    merged = read_union_by_name(spark, paths)
-    present = set(merged.columns)
-    columns = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in UNION_COLUMNS]
-    return merged.select(*columns)
+    return read_union_by_name(spark, paths, schema=UNION_SCHEMA)
 
 
 BRONZE_UNION_BY_NAME_SQL = f"""

@@ -314,16 +314,20 @@ def silver_replay_in_batches(
 ) -> DataFrame:
     """Apply the raw orders log in ``k`` consecutive file batches, committing the
     table after each, as repeated scheduled runs would.  The larger ``_seq``
-    wins across batches too, so the result does not depend on ``k``."""
+    wins across batches too, so the result does not depend on ``k``.
+
+    The log is written once, partitioned by batch, so each batch reads its own
+    rows only."""
     log, run_ts = _log_clock(spark, tables, "orders", run_ts)
     customers = silver(spark, tables, "customers")
-    groups = file_groups(log, k)
     root = run_folder(spark, "silver_orders_replay")
+    batches = log.join(file_groups(log, k), "_file").select(*log.columns, "_group")
+    batches.write.partitionBy("_group").parquet(f"{root}/log")
+    batches = spark.read.schema(batches.schema).parquet(f"{root}/log")
     state_table = VersionedTable(spark, f"{root}/table", sort_by=("orderdate",))
     state = silver(spark, tables, "orders")
     for group in range(max(1, k)):
-        batch_files = groups.where(F.col("_group") == group).select("_file")
-        batch_rows = log.join(batch_files, "_file", "left_semi")
+        batch_rows = batches.where(F.col("_group") == group).drop("_group")
         batch = ops.order_batch(batch_rows, customers, run_ts, keep_order=True)
         merged = ops.merge_latest(state, batch, "orderid", stage_dir=f"{root}/merge-{group}")
         state = state_table.commit_and_read(merged)
