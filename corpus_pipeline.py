@@ -27,8 +27,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     """Documents that the toxicity model doesn't reject."""
     labels = read_table(spark, tables, "labels").where(f"not {HELD_OUT}")
     model = toxicity.fit(docs, labels)
-    scores = toxicity.scored(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return scores.where(F.col("score") < TOXIC).select("row.*")
+    score = max(docs.columns, key=len) + "_score"  # longer than any name there is
+    return toxicity.scored(docs, model, score).where(F.col(score) < TOXIC).drop(score)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tributary.llm.hashing import Table, mixed, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 #: Characters worked on at once; a longer text is a batch of its own.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 #: Pieces that each Python worker remembers before it starts afresh.
 CACHE_PIECES = 500_000
 #: Longer pieces (in bytes) are merged one by one with a heap.

@@ -62,12 +62,19 @@ def with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.Record
     return pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], column], [*[batch.schema.names[i] for i in kept], name])
 
 
+#: Texts reach the Python workers in batches of so many bytes; a longer text is a batch of its own.
+BATCH_BYTES = 8 << 20
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that
-    executors run the same code without an installation of their own."""
+    executors run the same code without an installation of their own.
+
+    The session hands rows to them in batches of at most ``BATCH_BYTES`` from
+    then on: every task holds some copies of a batch, in Python and in the JVM.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     if spark.sparkContext.applicationId in _shipped:
         return
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -80,5 +87,5 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, function: Callable, schema: T.StructType) -> DataFrame:
     """``df.mapInArrow`` with this package at hand in the workers."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)

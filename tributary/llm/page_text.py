@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import map_batches, ship_package, with_column
+from tributary.llm.common import map_batches, prepare_workers, with_column
 
 #: Labelled pages that the model is fitted on, at most.
 LABELLED_PAGES = 2000
@@ -219,7 +219,7 @@ def fit(pages: DataFrame, most: int = LABELLED_PAGES) -> Model:
     Without any such page the names of page parts and a prior on how labels
     pass from parent to child are left.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html").limit(most)
     counted = marked.mapInPandas(_count, "label int, sign string, n long").groupBy("label", "sign").agg(F.sum("n").alias("n"))
     counts = Counter({(r["label"], r["sign"]): float(r["n"]) for r in counted.collect()})

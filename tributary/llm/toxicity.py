@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import map_batches, saved, ship_package, with_column
+from tributary.llm.common import map_batches, prepare_workers, saved, with_column
 
 #: The model is fitted on at most so many labelled documents.
 LABELLED_DOCUMENTS = 10_000
@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> M
     At most ``most`` labelled ids are used, chosen by hash.  Without labels of
     both kinds the model knows no toxic words and scores every text alike.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id")
@@ -167,17 +167,17 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> M
     return model
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability from 0 to 1 that the text is toxic.
+def scored(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """Add ``column``, the probability from 0 to 1 that the text is toxic.
 
     Only the text is used.  Null and empty texts score lowest.
     """
-    schema = docs.drop("score").withColumn("score", F.lit(0.0)).schema
+    schema = docs.drop(column).withColumn(column, F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             evidence = np.array([model.evidence(text.as_py()) for text in texts], float)
-            yield with_column(batch, "score", pa.array(model.probability(evidence)))
+            yield with_column(batch, column, pa.array(model.probability(evidence)))
 
     return map_batches(docs, score, schema)

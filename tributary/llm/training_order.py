@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.llm.common import map_batches, saved, ship_package
+from tributary.llm.common import map_batches, prepare_workers, saved
 
 SEQUENCE_TOKENS = 2048
 SHARD_SLOTS = 4096
@@ -144,7 +144,7 @@ def write_shards(rows: DataFrame, folder: str) -> DataFrame:
     ``hdfs://``, or a shared path.  A file gets its name only once it is whole,
     so lost and repeated tasks leave no broken shard.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def write(key: tuple, table: pa.Table) -> pa.Table:
         from pyarrow import fs
