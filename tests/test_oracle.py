@@ -60,7 +60,7 @@ def test_matches_sql_on_odd_tables(spark, odd_tables, query, sql):
 
 
 ZONE_SENSITIVE = {
-    "feed_lag_by_day", "feed_volume_by_hour", "late_feed_records", "incremental_scan",
+    "feed_lag_by_day", "feed_volume_by_hour", "late_feed_records", "order_fulfilment_times", "incremental_scan",
     "late_changes_outside_window", "key_metrics", "daily_sales_by_region", "bronze_ingest", "cdc_to_gold",
 }
 

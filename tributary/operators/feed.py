@@ -181,11 +181,11 @@ def lag_seconds() -> Column:
     return lag_micros() / F.lit(1_000_000.0)
 
 
-def lag_micros() -> Column:
-    """``arrived_at - created_at`` in microseconds, computed on the zone-free
+def lag_micros(later: str = "arrived_at", earlier: str = "created_at") -> Column:
+    """``later - earlier`` in microseconds, computed on the zone-free
     interval between the two wall-clock times (no session time zone, so no
     daylight-saving shifts)."""
-    delta = F.col("arrived_at") - F.col("created_at")
+    delta = F.col(later) - F.col(earlier)
     days, hours, minutes = (F.extract(F.lit(unit), delta).cast("long") for unit in ("DAY", "HOUR", "MINUTE"))
     seconds = F.extract(F.lit("SECOND"), delta)
     return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("long")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.dates import date_literal, day_text_bound, order_date, ts_literal
@@ -218,3 +218,22 @@ def future_dated(orders: DataFrame, as_of: dt.date) -> DataFrame:
         "totalamount",
         F.date_diff("order_date", date_literal(as_of)).cast("int").alias("days_ahead"),
     )
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers who first ordered in a month ordered again in each later month.
+
+    A customer's months are gathered as a set, so a customer with very many
+    orders is reduced to a few values before the shuffle.  Orders without a
+    customer or a valid date are left out.
+    """
+    months = orders.where("customerid != ''").select("customerid", F.trunc(order_date(F.col("orderdate")), "month").alias("month"))
+    customers = months.where("month is not null").groupBy("customerid").agg(
+        F.min("month").alias("cohort"), F.collect_set("month").alias("months")
+    )
+    active = customers.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("cohort"))  # all of a cohort order in its first month
+    return active.select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "customers", size.alias("cohort_size"),
+        (F.col("customers") / size).alias("retention"),
+    )

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary import schemas
 from tributary.operators import feed as ops
+from tributary.operators import fulfilment
 from tributary.operators.audits import removed_still_present as removed_present
-from tributary.sources.store import VersionedTable, run_folder
-from tributary.sources.tables import change_records, silver
+from tributary.sources.store import VersionedTable, run_folder, staged
+from tributary.sources.tables import change_records, read_table, silver
 
 # Table name and entity of a change record in DuckDB SQL.
 TABLE_NAME_SQL = "CASE WHEN contains(source_arn, '/') THEN split_part(source_arn, '/', 2) END"
@@ -362,3 +364,34 @@ WITH r AS (
 SELECT r.orderid, r.removed_seq, s.totalamount
 FROM r JOIN silver_orders s ON s.orderid = r.orderid
 """
+
+
+def order_fulfilment_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours from an order's insert to its first delivered status, per day of
+    delivery and over both shops.  The times of single orders are written too."""
+    outlet = read_table(spark, tables, "outlet_change_records", schemas.CHANGE_RECORD)
+    times = fulfilment.fulfilment_times(change_records(spark, tables).unionByName(outlet))
+    return fulfilment.daily_percentiles(staged(times, run_folder(spark, "fulfilment-times")))
+
+
+ORDER_FULFILMENT_TIMES_SQL = """
+WITH r AS (
+  SELECT json_extract_string(keys, '$."OrderID".S') AS orderid, event_name, created_at,
+         json_extract_string(new_image, '$."Status".S') AS status
+  FROM (SELECT source_arn, keys, event_name, created_at, new_image FROM change_records
+        UNION ALL SELECT source_arn, keys, event_name, created_at, new_image FROM outlet_change_records)
+  WHERE lower(split_part(source_arn, '/', 2)) LIKE '%orders%'
+), o AS (
+  SELECT min(created_at) FILTER (WHERE event_name = 'INSERT') AS inserted,
+         min(created_at) FILTER (WHERE status = 'delivered') AS delivered
+  FROM r WHERE orderid IS NOT NULL GROUP BY orderid
+), t AS (
+  SELECT CAST(delivered AS DATE) AS delivered_date, (epoch_us(delivered) - epoch_us(inserted)) / 3600000000.0 AS hours
+  FROM o WHERE delivered > inserted
+), c AS (
+  SELECT *, count(*) OVER (PARTITION BY delivered_date ORDER BY hours) AS upto, count(*) OVER (PARTITION BY delivered_date) AS n FROM t
+)
+SELECT delivered_date, count(*) AS orders, min(hours) FILTER (WHERE 100 * upto >= 50 * n) AS p50_hours,
+       min(hours) FILTER (WHERE 100 * upto >= 95 * n) AS p95_hours, max(hours) AS max_hours
+FROM c GROUP BY delivered_date
+"""

@@ -290,3 +290,24 @@ def dashboard_queries(spark: SparkSession, tables: str, panel: str = "region_tot
     """One dashboard panel, as SQL over the daily mart registered as a view."""
     daily_sales_history(spark, tables).createOrReplaceTempView("daily_sales_by_region")
     return spark.sql(DASHBOARD_PANELS[panel].format(mart="daily_sales_by_region"))
+
+
+def customer_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first order."""
+    return gold.customer_retention(silver(spark, tables, "orders"))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT customerid, CAST(date_trunc('month', {ORDER_DATE_SQL.format(c="orderdate")}) AS DATE) AS month
+  FROM silver_orders WHERE customerid <> '' AND {ORDER_DATE_SQL.format(c="orderdate")} IS NOT NULL
+), c AS (
+  SELECT customerid, min(month) AS cohort FROM m GROUP BY customerid
+), s AS (
+  SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort
+)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS customers,
+       cohort_size, count(*) / cohort_size AS retention
+FROM m JOIN c USING (customerid) JOIN s USING (cohort)
+GROUP BY cohort, month, cohort_size
+"""
