@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import glob
 import hashlib
 import os
 import random
@@ -14,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, exact_dedup, licenses, mixing, near_copies, page_text, quality, sharding, toxicity, training_order
+from tributary.llm import bpe, exact_dedup, licenses, mixing, near_copies, page_text, quality, queries, sharding, toxicity, training_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, copies string, node string, score string"
@@ -270,6 +271,28 @@ def test_sequences_have_every_slot_once_and_hold_all_tokens(spark, docs, tmp_pat
             assert file.read(128) == bytes(r["tokens"])
 
 
+def test_training_sequences_are_read_from_shard_files(spark, sf001):
+    rows = queries.training_sequences(spark, sf001)
+    found = rows.collect()
+    assert [r["slot"] for r in found] == list(range(len(found))) and found
+    root = spark.conf.get("spark.checkpoint.dir")
+    written = max(glob.glob(f"{root}/tributary/shards-*"), key=os.path.getmtime)
+    for r in found:
+        with open(f"{written}/shard-{r['shard']:06d}.bin", "rb") as file:
+            file.seek(r["byte_offset"])
+            assert file.read(4096) == bytes(r["tokens"])
+    held = {i for r in found for i in r["doc_ids"]}
+    assert held == {r["doc_id"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id").collect()}
+
+
+def test_records_of_several_shards_come_back_in_order(spark, nothing):
+    tokens = spark.range(500).selectExpr("id as doc_id", "transform(sequence(0, cast(id % 40 as int)), i -> cast(i + id as int)) as ids")
+    sequences = training_order.packed(tokens, end_id=50256, length=16)
+    plain = training_order.ordered(sequences, shard_slots=64).collect()
+    assert training_order.in_shards(sequences, shard_slots=64).collect() == plain and len(plain) > 5 * 64
+    assert training_order.in_shards(sequences.limit(0)).count() == 0
+
+
 def test_toxic_passages(spark, nothing):
     """The insults are invented test text."""
     rng = random.Random(2)

@@ -28,12 +28,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs a read, not a recomputation.
     """
-    return staged(df, run_folder(df.sparkSession, label))
+    return staged(df, run_folder(df.sparkSession, label), compression)
 
 
 def with_totals_before(df: DataFrame, order: Sequence[str], values: Sequence[str], label: str) -> DataFrame:

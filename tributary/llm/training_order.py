@@ -8,7 +8,8 @@ state: any slot can be computed from the key alone.
 
 Ranges of slots form shards.  All records are equally long, so slot s stands
 at byte (s mod slots per shard) * stride of its shard, and a reader that
-stopped at any slot goes on from there with one seek.
+stopped at any slot goes on from there with one seek.  Beside each shard stands
+an index with the documents and the number of real tokens of its records.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.common import map_batches, prepare_workers, saved
+from tributary.sources.store import run_folder
 
 SEQUENCE_TOKENS = 2048
 SHARD_SLOTS = 4096
+#: Records are read from a shard so many at a time.
+READ_SLOTS = 512
 ROUNDS = 4
 PACKED = T.StructType([
     T.StructField("part", T.IntegerType()),
@@ -34,6 +39,12 @@ PACKED = T.StructType([
     T.StructField("n_tokens", T.IntegerType()),
     T.StructField("tokens", T.BinaryType()),
 ])
+RECORD = T.StructType([
+    T.StructField("slot", T.LongType()),
+    T.StructField("shard", T.IntegerType()),
+    T.StructField("byte_offset", T.LongType()),
+    *PACKED.fields[2:],
+])
 
 
 def packed(documents: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -117,9 +128,9 @@ def ordered(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS)
     """Give packed sequences their slot, shard and byte offset, sorted by slot.
 
     Every sequence gets one slot, from 0 without gaps.  Partitions are ranges
-    of slots.  An empty table stays empty.
+    of whole shards.  An empty table stays empty.
     """
-    rows = saved(sequences, "sequences")
+    rows = saved(sequences, "sequences", "zstd")
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"))
@@ -134,7 +145,14 @@ def ordered(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS)
         "n_tokens",
         "tokens",
     )
-    return placed.repartitionByRange("slot").sortWithinPartitions("slot")
+    return placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+
+
+def _store(folder: str):
+    """The file system of ``folder`` and the folder's path there."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
 def write_shards(rows: DataFrame, folder: str) -> DataFrame:
@@ -142,21 +160,55 @@ def write_shards(rows: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is an address that all executors reach, such as ``s3://`` or
     ``hdfs://``, or a shared path.  A file gets its name only once it is whole,
-    so lost and repeated tasks leave no broken shard.
+    so lost and repeated tasks leave no broken shard.  ``shard-<number>.parquet``
+    holds slot, doc_ids and n_tokens of the shard's records in the same order.
     """
     prepare_workers(rows.sparkSession)
 
     def write(key: tuple, table: pa.Table) -> pa.Table:
-        from pyarrow import fs
-
-        store, path = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-        name, records, size = f"{path}/shard-{key[0].as_py():06d}.bin", 0, 0
+        store, path = _store(folder)
+        name, records, size = f"{path}/shard-{key[0].as_py():06d}", 0, 0
         store.create_dir(path, recursive=True)
-        with store.open_output_stream(part := f"{name}.{uuid.uuid4().hex}") as out:
-            for record in table.sort_by("slot").column("tokens"):
+        table = table.sort_by("slot")
+        with store.open_output_stream(index := f"{name}.parquet.{uuid.uuid4().hex}") as out:
+            pq.write_table(table.select(["slot", "doc_ids", "n_tokens"]), out)
+        store.move(index, f"{name}.parquet")
+        with store.open_output_stream(part := f"{name}.bin.{uuid.uuid4().hex}") as out:
+            for record in table.column("tokens"):
                 out.write(record.as_buffer())
                 records, size = records + 1, size + len(record.as_buffer())
-        store.move(part, name)
+        store.move(part, f"{name}.bin")
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "records": [records], "bytes": [size]})
 
-    return rows.select("shard", "slot", "tokens").groupBy("shard").applyInArrow(write, "shard int, records long, bytes long")
+    kept = rows.select("shard", "slot", "doc_ids", "n_tokens", "tokens")
+    return kept.groupBy("shard").applyInArrow(write, "shard int, records long, bytes long")
+
+
+def read_shards(shards: DataFrame, folder: str) -> DataFrame:
+    """The records in the files of ``shards`` (shard, records, bytes), as :func:`ordered` gives them."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = _store(folder)
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            name, stride, at = f"{path}/shard-{shard['shard']:06d}", shard["bytes"] // shard["records"], 0
+            with store.open_input_file(f"{name}.parquet") as index, store.open_input_stream(f"{name}.bin") as records:
+                for rows in pq.ParquetFile(index).iter_batches(READ_SLOTS):
+                    places = range(at, at := at + len(rows))
+                    columns = {
+                        "slot": rows.column("slot"),
+                        "shard": pa.array([shard["shard"]] * len(rows), pa.int32()),
+                        "byte_offset": pa.array([place * stride for place in places], pa.int64()),
+                        "doc_ids": rows.column("doc_ids"),
+                        "n_tokens": rows.column("n_tokens"),
+                        "tokens": pa.array([records.read(stride) for _ in places], pa.binary()),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    spread = shards.repartitionByRange(max(1, shards.count()), "shard").sortWithinPartitions("shard")
+    return map_batches(spread, read, RECORD)
+
+
+def in_shards(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """Write packed sequences in training order to a new folder of shard files, and return the records in them."""
+    folder = run_folder(sequences.sparkSession, "shards")
+    return read_shards(saved(write_shards(ordered(sequences, key, shard_slots), folder), "shard-list"), folder)

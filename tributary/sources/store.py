@@ -89,14 +89,14 @@ def literal_rows(spark: SparkSession, name: str, values) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
 
 
-def staged(df: DataFrame, path: str) -> DataFrame:
+def staged(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to ``path`` and return it read back.
 
     Used for merge batches that are read twice (their keys and their rows):
     the batch is computed once, its lineage is cut, and its file size tells
     the planner how small it is.
     """
-    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
