@@ -336,3 +336,16 @@ def test_page_text(spark):
     assert found[40] == "A & B\n\nOne two three four\n\nOf."
     assert found[41] == found[42] == ""
     assert page_text.extracted(table.limit(0), page_text.fit(table.limit(0))).count() == 0
+
+
+def test_lists_within_a_main_text_belong_to_it(spark):
+    """Pages made up for the test; lists and links stand only in the menus of those that the model learns from."""
+    item = lambda i: f"<li>Item {i}</li>"
+    link = lambda i: f'<li><a href="/{i}">Source {i}</a></li>'
+    menu = f"<nav><ul>{''.join(map(link, range(90, 96)))}</ul></nav><div><ul>{''.join(map(link, range(80, 86)))}</ul></div>"
+    page = lambda inner: f"<html><body>{menu}<article><h1>Title</h1><p>{'Some words of prose. ' * 20}</p>{inner}</article></body></html>"
+    model = page_text.fit(spark.createDataFrame([(i, page(f"<p>Page {i}</p>")) for i in range(60)], "page_id long, html string"))
+    assert model.weights["tag li"] == model.weights["tag a"] == -1
+    for entry, count, name in ((item, 8, "Item"), (link, 1, "Source"), (link, 3, "Source"), (link, 60, "Source")):
+        blocks = model.text(page(f"<ul>{''.join(map(entry, range(count)))}</ul>")).split("\n\n")
+        assert blocks[0] == "Title" and blocks[2:] == [f"{name} {i}" for i in range(count)]

@@ -4,7 +4,7 @@ Each element of a page is content or not.  What is seen of it (its tag, the
 words of its class, id and role, how long and how linked its text is) speaks
 for one or the other, and an element mostly takes after its parent.  Both are
 potentials on the page's element tree.  Messages passed from the leaves up and
-from the root down give every element's exact probability of being content.
+from the root down give every element's probability of being content.
 
 The potentials are counted on labelled pages: those whose author marked the
 main text with an ``article`` or ``main`` element.
@@ -49,6 +49,8 @@ AROUND = set(
 MAIN = set("article content entry main post story".split())
 #: The most that one sign other than these names can say (in log-odds).
 LIMIT = 1.0
+#: The least that children together can say of their parent, as a ratio of content to other: no more than one sign.
+LEAST = math.exp(-LIMIT)
 
 
 @dataclass
@@ -159,28 +161,37 @@ class Model:
     below: dict[tuple[int, bool], float]
 
     def content(self, page: Page) -> list[float]:
-        """Each element's probability of being content, by sum-product messages.
+        """Each element's probability of being content, by messages along the tree.
 
         Elements named as something else are known not to be content.  They
         stand in main texts and outside alike, so they say nothing about their
         parents.
+
+        Lists and links are mostly menus on a page, but within a main text they
+        belong to it.  Signs therefore speak against an element only where its
+        parent is not content, and children together speak against their parent
+        no more than one sign: the items of a long list would outvote the text
+        around them.
         """
         around, main = parts(page)
-        up = []  # what an element and all below it say, as a ratio of content to other
-        for known, found in zip(around, signs(page)):
-            up.append(0.0 if known else math.exp(sum(self.weights.get(s, 0.0) for s in found)))
-        to_parent = [1.0] * len(up)
-        for node in range(len(up) - 1, 0, -1):
+        own = [math.exp(sum(self.weights.get(s, 0.0) for s in found)) for found in signs(page)]
+        children = [1.0] * len(own)  # what an element's children say together, as a ratio of content to other
+        to_parent = [1.0] * len(own)
+        for node in range(len(own) - 1, 0, -1):
             if around[node]:
                 continue
             other, same = self.below[0, main[node]], self.below[1, main[node]]
-            to_parent[node] = (1 - same + same * up[node]) / (1 - other + other * up[node])
-            up[page.parents[node]] = min(1e30, up[page.parents[node]] * to_parent[node])
-        belief = [up[0]] * len(up)
-        for node in range(1, len(up)):
-            above = belief[page.parents[node]] / to_parent[node]  # without what this element said itself
+            up = own[node] * max(LEAST, children[node])
+            to_parent[node] = (1 - same + same * up) / (1 - other + other * up)
+            children[page.parents[node]] = min(1e30, children[page.parents[node]] * to_parent[node])
+        belief = [own[0] * max(LEAST, children[0])] * len(own)
+        for node in range(1, len(own)):
+            parent = page.parents[node]
+            rest = max(LEAST, children[parent] / to_parent[node])  # without what this element said itself
+            above = belief[parent] / max(LEAST, children[parent]) * rest
             other, same = self.below[0, main[node]], self.below[1, main[node]]
-            belief[node] = min(1e30, up[node] * (other + same * above) / (1 - other + (1 - same) * above))
+            ratio = (other * own[node] + same * max(1.0, own[node]) * above) / (1 - other + (1 - same) * above)
+            belief[node] = 0.0 if around[node] else min(1e30, ratio * max(LEAST, children[node]))
         return [b / (1 + b) for b in belief]
 
     def text(self, html: str | None) -> str:
