@@ -189,6 +189,14 @@ def test_license_notices(spark, nothing):
     assert licenses.scanned(nothing).count() == 0
 
 
+def test_license_phrases_joined_by_underscores(spark):
+    rows = [(1, "see GENERAL_PUBLIC_LICENSE"), (2, "the_mit_license.txt"), (3, "_apache_license_"), (4, "per_mit_licenses"), (5, "permit_license")]
+    found = licenses.scanned(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) for r in found] == [
+        (1, 1, 1, "gpl"), (1, 1, 1, "mit"), (1, 0, 0, "apache"), (0, None, None, ""), (0, None, None, "")
+    ]
+
+
 def test_near_copies_against_all_pairs(docs, nothing):
     sets = []
     for doc in ROWS:

@@ -18,6 +18,8 @@ from tributary.llm.common import text_of
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 NOTICE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: No such word's character stands before; "_" ends a word.
+WORD_START = r"(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
 
 #: Phrases that count wherever their words stand side by side, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -149,7 +151,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     """
     lower = F.translate(text_of(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     keywords = "|".join(sorted({rule.keyword for rule in rules()}))
-    hinted = text_of().rlike(rf"(?i)\b(?:{keywords})")
+    hinted = text_of().rlike(rf"(?i){WORD_START}(?:{keywords})")
     words = docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(NOTICE_WORD.replace(r"\x60", r"\x40\x5B-\x60"))).cast("long"))
     words = words.withColumn("_words", F.when(hinted, F.regexp_extract_all(lower, F.lit(NOTICE_WORD), F.lit(0))))
     at = lambda i, phrase: F.slice("_words", i + 1, len(phrase.split())) == F.array(*[F.lit(w) for w in phrase.split()])
