@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tributary.llm import bpe, exact_dedup, licenses, mixing, near_copies, page_text, quality, queries, sharding, toxicity, training_order
+from tributary.llm.license_wordings import SENTENCES, TITLES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, copies string, node string, score string"
@@ -189,6 +190,52 @@ def test_license_notices(spark, nothing):
     assert licenses.scanned(nothing).count() == 0
 
 
+def test_standard_wordings_of_licenses(spark):
+    fsf = "as published by the Free Software Foundation; either version"
+    grant = "Permission is hereby granted, free of charge, to any person"
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    docs = "Permission to use, copy, modify, and distribute this software and its documentation for any purpose"
+    binary = (
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution."
+    )
+    neither = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"
+    shown = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by X."
+    wordings = [
+        ("gpl-2-or-later", f"the GNU General Public License {fsf} 2 of the License, or (at your option) any later version."),
+        ("gpl-3-or-later", f"the GNU General Public License {fsf} 3 of the License, or (at your option) any later version."),
+        ("lgpl-2.1-or-later", f"the GNU Lesser General Public\n * License {fsf} 2.1 of the License, or (at your option) any later version."),
+        ("agpl-3-or-later", f"the GNU Affero General Public License {fsf} 3 of the License, or any later version."),
+        ("gpl-2", "the GNU General Public License as published by the Free Software Foundation; version 2."),
+        ("gpl-2", "under the terms of version 2 of the GNU General Public License"),
+        ("gpl-3", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+        ("mit", f"{grant} obtaining a copy of this software and associated documentation files"),
+        ("boost", f"{grant} or organization obtaining a copy of the software and accompanying documentation"),
+        ("ofl", f"{grant} obtaining a copy of the Font Software"),
+        ("isc", f"{use}, provided that the above copyright notice"), ("0bsd", f'{use}.\n\nTHE SOFTWARE IS PROVIDED "AS IS"'),
+        ("hpnd", f"{docs} and without fee is hereby granted"), ("ntp", f"{docs} with or without fee is hereby granted"),
+        ("postgresql", f"{docs}, without fee, and without a written agreement is hereby granted"),
+        ("tcl", "The authors hereby grant permission to use, copy, modify, distribute, and license this software"),
+        ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications"),
+        ("zlib", "The origin of this software must not be misrepresented"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
+        ("bsd-2-clause", f"{binary}\n\nTHIS SOFTWARE IS PROVIDED BY"), ("bsd-3-clause", neither), ("bsd-4-clause", f"3. {shown}\n4. {neither}"),
+        ("0bsd", "Zero clause BSD"), ("apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"), ("mpl-2.0", "the Mozilla Public License, v. 2.0."),
+        ("epl-2.0", "the Eclipse Public License v2.0"), ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("wtfpl", "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE"), ("beerware", "you can buy me a beer in return"),
+        ("perl", "under the same terms as Perl itself"), ("json", "The Software shall be used for Good, not Evil."),
+        ("cc-by-sa-4.0", "https://creativecommons.org/licenses/by-sa/4.0/"), ("cc0", "https://creativecommons.org/publicdomain/zero/1.0/"),
+        ("sleepycat", "Redistributions in any form must be accompanied by information on how to obtain complete source code"),
+        ("ijg", "this software is based in part on the work of the Independent JPEG Group"), ("mit", "SPDX-License-Identifier: MIT"),
+    ]
+    plain = re.compile(r"[a-z0-9 ]+")  # titles and sentences without alternatives are their own wording
+    wordings += [(label, regex) for label, _, regex in [*SENTENCES, *TITLES] if plain.fullmatch(regex)]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wordings)], "doc_id long, text string")
+    found = {r["doc_id"]: r["notices"] for r in licenses.scanned(table).collect()}
+    assert [(label, text, found[i]) for i, (label, text) in enumerate(wordings) if label not in found[i]] == []
+    assert "bsd-3-clause" not in found[[label for label, _ in wordings].index("bsd-4-clause")]
+
+
 def test_license_phrases_joined_by_underscores(spark):
     rows = [(1, "see GENERAL_PUBLIC_LICENSE"), (2, "the_mit_license.txt"), (3, "_apache_license_"), (4, "per_mit_licenses"), (5, "permit_license")]
     found = licenses.scanned(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()

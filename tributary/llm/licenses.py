@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.common import text_of
+from tributary.llm.license_wordings import SENTENCES, TITLES
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 NOTICE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -24,42 +25,11 @@ WORD_START = r"(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
 #: Phrases that count wherever their words stand side by side, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licences named by a phrase of their own: label, keyword, expression.
-NAMED = [
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd( license)?"),
-    ("afl", "academic", r"academic free license( v(ersion)? ?\d \d)?"),
-    ("all-rights-reserved", "reserved", r"all rights reserved"),
-    ("artistic", "artistic", r"artistic license( \d \d)?"),
-    ("beerware", "beer", r"beer ?ware license"),
-    ("boost", "boost", r"boost software license( version 1 0)?"),
-    ("bsd", "bsd", r"(new |modified |simplified |revised )?bsd license"),
-    ("bsd-2-clause", "clause", r"(bsd )?(2|two) clause( bsd)?( license)?"),
-    ("bsd-3-clause", "clause", r"(bsd )?(3|three) clause( bsd)?( license)?"),
-    ("bsd-4-clause", "clause", r"(bsd )?(4|four) clause( bsd)?( license)?"),
-    ("cc0", "cc0", r"cc0( 1 0)?( universal)?"),
-    ("cddl", "common", r"common development and distribution license"),
-    ("copyright", "copyright", r"copyright (c )?(\d{4} )+"),
-    ("cpl", "common", r"common public license"),
-    ("epl", "eclipse", r"eclipse public license( v(ersion)? ?\d \d)?"),
-    ("eupl", "european", r"european union public licen[cs]e"),
-    ("isc", "isc", r"isc license"),
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
-    ("ofl", "font", r"(sil )?open font license( version 1 1)?"),
-    ("openssl", "openssl", r"openssl license"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("proprietary", "proprietary", r"proprietary and confidential"),
-    ("psf", "python", r"python software foundation license"),
-    ("public-domain", "domain", r"(released|dedicated|placed) (in|in ?to|to) the public domain"),
-    ("unlicense", "unlicense", r"the unlicense|unlicense org"),
-    ("wtfpl", "want", r"do what the f\w+ you want to public license"),
-    ("zlib", "zlib", r"zlib( libpng)? license"),
-]
-
-
 @dataclass(frozen=True)
 class Rule:
-    """``strength`` tells how sure a match is, from 0 to 1."""
+    """Every match of ``regex`` contains ``keyword``, whose words are whole or the starts of words.
+
+    ``strength`` tells how sure a match is, from 0 to 1."""
 
     label: str
     keyword: str
@@ -70,10 +40,21 @@ class Rule:
 def versioned() -> list[Rule]:
     """Rules for the licence families whose names combine a variant, a version and an addition."""
     rules = []
-    for label, name in (("lgpl", "(lesser|library) general public"), ("agpl", "affero general public"), ("gpl", "general public")):
-        for version in ("1", "2", "2 1", "3"):
+    families = (
+        ("lgpl", "(lesser|library) general public", ("2", "2 1", "3")),
+        ("agpl", "affero general public", ("1", "3")),
+        ("gpl", "general public", ("1", "2", "3")),
+    )
+    for label, name, versions in families:
+        for version in versions:
             number = rf"(v ?| version )?{version}( 0)?"
             short = version.replace(" ", ".")
+            notice = rf"(gnu )?{name} license as published by the free software foundation (either )?version {version}( 0)?( of the license)?"
+            later = r" or( at your option)? any later version"
+            rules.append(Rule(f"{label}-{short}-or-later", "license as", notice + later, 1.0))
+            rules.append(Rule(f"{label}-{short}-only", "license as", f"{notice} only", 1.0))
+            rules.append(Rule(f"{label}-{short}", "license as", notice, 1.0))
+            rules.append(Rule(f"{label}-{short}", "gnu", rf"version {version}( 0)? of the gnu {name} license", 1.0))
             for ending, addition in (("-or-later", r" or( at your option)?( any)? later( version)?"), ("-only", " only")):
                 rules.append(Rule(f"{label}-{short}{ending}", "license", rf"(gnu )?{name} license ?{number}{addition}", 1.0))
                 rules.append(Rule(f"{label}-{short}{ending}", label, rf"{label} ?{number}{addition}", 0.9))
@@ -88,25 +69,32 @@ def versioned() -> list[Rule]:
             short = version.replace(" ", ".")
             rules.append(Rule(f"{label}-{short}", "cc", rf"cc {parts} {version}", 1.0))
             rules.append(Rule(f"{label}-{short}", "creative", rf"creative commons {long_name} {version}", 1.0))
+            rules.append(Rule(f"{label}-{short}", "creativecommons", rf"creativecommons org licenses {parts} {version}", 1.0))
         rules.append(Rule(label, "cc", rf"cc {parts}", 0.8))
         rules.append(Rule(label, "creative", rf"creative commons {long_name}", 0.9))
-    for label, name in (("apache", "apache"), ("mpl", "mozilla public"), ("epl", "eclipse public"), ("osl", "open software")):
-        for version in ("1 0", "1 1", "2 0", "2 1", "3 0"):
-            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", name.split()[0], rf"{name} license (v|version )?{version}", 1.0))
-        rules.append(Rule(label, name.split()[0], rf"{name} license", 0.9))
+    named = (
+        ("apache", "apache", ("1 0", "1 1", "2 0")),
+        ("mpl", "mozilla public", ("1 0", "1 1", "2 0")),
+        ("epl", "eclipse public", ("1 0", "2 0")),
+        ("osl", "open software", ("1 0", "1 1", "2 0", "2 1", "3 0")),
+    )
+    for label, name, versions in named:
+        for version in versions:
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", name, rf"{name} license (v ?|version )?{version}", 1.0))
+        rules.append(Rule(label, name, rf"{name} license", 0.9))
     return rules
 
 
 def rules() -> list[Rule]:
     """All rules in order of priority: exact versions before families, families before bare names."""
-    every = [*versioned(), *[Rule(label, keyword, regex, 0.9) for label, keyword, regex in NAMED], Rule("mit", "mit", "mit license", 0.9)]
+    every = [*versioned(), *[Rule(*signature, 1.0) for signature in SENTENCES], *[Rule(*signature, 0.9) for signature in TITLES]]
     return sorted(every, key=lambda rule: -rule.strength)
 
 
 def _signatures() -> Column:
     fields = lambda i, r: F.struct(
         F.lit(i).alias("priority"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-        F.lit(rf"\b(?:{r.regex})\b").alias("regex"), F.lit(r.strength).alias("strength"),
+        F.lit(rf"(?<![^ ])(?:{r.regex})(?![^ ])").alias("regex"), F.lit(r.strength).alias("strength"),
     )
     return F.array(*[fields(i, r) for i, r in enumerate(rules())])
 
@@ -150,7 +138,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     keyword are passed over after one look.
     """
     lower = F.translate(text_of(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    keywords = "|".join(sorted({rule.keyword for rule in rules()}))
+    keywords = "|".join(sorted({max(rule.keyword.split(), key=len) for rule in rules()} | {phrase.split()[-1] for phrase in PHRASES}))
     hinted = text_of().rlike(rf"(?i){WORD_START}(?:{keywords})")
     words = docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(NOTICE_WORD.replace(r"\x60", r"\x40\x5B-\x60"))).cast("long"))
     words = words.withColumn("_words", F.when(hinted, F.regexp_extract_all(lower, F.lit(NOTICE_WORD), F.lit(0))))
