@@ -340,6 +340,13 @@ def test_training_sequences_are_read_from_shard_files(spark, sf001):
     assert held == {r["doc_id"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id").collect()}
 
 
+def test_large_token_ids_are_kept_whole(spark):
+    tokens = spark.createDataFrame([(1, [5, 70_000, 9])], "doc_id long, ids array<int>")
+    for vocabulary in (None, 100_000):
+        row = training_order.packed(tokens, end_id=0, length=4, vocabulary=vocabulary).first()
+        assert memoryview(bytes(row["tokens"])).cast("I").tolist() == [5, 70_000, 9, 0]
+
+
 def test_records_of_several_shards_come_back_in_order(spark, nothing):
     tokens = spark.range(500).selectExpr("id as doc_id", "transform(sequence(0, cast(id % 40 as int)), i -> cast(i + id as int)) as ids")
     sequences = training_order.packed(tokens, end_id=50256, length=16)

@@ -87,4 +87,4 @@ def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as token sequences in training order, written as shard files and read from them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     tokens = bpe.encoded(read_table(spark, tables, "documents").select("doc_id", "text"), ranks)
-    return training_order.in_shards(training_order.packed(tokens, end_id=50256))
+    return training_order.in_shards(training_order.packed(tokens, end_id=50256, vocabulary=50257))

@@ -47,15 +47,17 @@ RECORD = T.StructType([
 ])
 
 
-def packed(documents: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed(documents: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS, vocabulary: int | None = None) -> DataFrame:
     """Sequences of ``length`` tokens from ``documents`` (doc_id, ids).
 
     Each document ends with ``end_id``.  Documents follow one another within a
     partition, and the partition's last sequence is filled up with ``end_id``.
-    ``tokens`` holds unsigned 16-bit little-endian numbers, 32-bit ones for ids
-    from 65,536.  ``n_tokens`` leaves out the filling.
+    ``tokens`` holds unsigned 16-bit little-endian numbers, 32-bit ones if there
+    are ids from 65,536.  ``vocabulary``, the number of ids that can occur, saves
+    a pass over the documents for the largest.  ``n_tokens`` leaves out the filling.
     """
-    kind = np.dtype("<u2" if end_id < 1 << 16 else "<u4")
+    largest = vocabulary - 1 if vocabulary else documents.agg(F.max(F.array_max("ids"))).first()[0] or 0
+    kind = np.dtype("<u2" if max(end_id, largest) < 1 << 16 else "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
