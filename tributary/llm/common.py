@@ -56,9 +56,22 @@ def with_totals_before(df: DataFrame, order: Sequence[str], values: Sequence[str
     )
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case: for columns that go again."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def column_of(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """The column of that name in any case, as Spark finds it."""
+    return batch.column([n.lower() for n in batch.schema.names].index(name.lower()))
+
+
 def with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
-    """The batch with ``column`` last, in place of any column of that name."""
-    kept = [i for i, n in enumerate(batch.schema.names) if n != name]
+    """The batch with ``column`` last, in place of any column of that name in any case."""
+    kept = [i for i, n in enumerate(batch.schema.names) if n.lower() != name.lower()]
     return pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], column], [*[batch.schema.names[i] for i in kept], name])
 
 

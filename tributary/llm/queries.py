@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, exact_dedup, licenses, mixing, near_copies, page_text, quality, sharding, toxicity, training_order
+from tributary.llm import (
+    bpe, clustering, exact_dedup, language, licenses, mixing, near_copies, page_text, quality, sharding, toxicity, training_order,
+)
+from tributary.llm.common import saved
 from tributary.sources.tables import read_table
 
 
@@ -88,3 +91,20 @@ def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     tokens = bpe.encoded(read_table(spark, tables, "documents").select("doc_id", "text"), ranks)
     return training_order.in_shards(training_order.packed(tokens, end_id=50256, vocabulary=50257))
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the documents."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(f"not {HELD_OUT}"))
+    held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
+    return language.identified(docs.drop("lang"), model).select("doc_id", held_out, "lang_pred", "score", "doubtful")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each vector after five rounds from forty of the vectors."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    centroids = clustering.fit(vectors)
+    members = saved(clustering.assigned(vectors, centroids).drop("embedding"), "clustered-vectors")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustering.with_inertia(members, centroids).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
