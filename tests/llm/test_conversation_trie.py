@@ -68,6 +68,11 @@ def test_one_conversation_repeated_over_many_ranges(spark, monkeypatch):
     assert nodes(spark, rows) == plain_trie(rows)
 
 
+def test_one_conversation_is_much_longer_than_the_others(spark):
+    rows = [(1, t, "user", f"{t}") for t in range(100)] + [(2, 0, "user", "0"), (3, 0, "user", "1")]
+    assert nodes(spark, rows) == plain_trie(rows)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None, None), (1, 0, "user", "x"), (2, None, "", ""), (2, 5, "user", "x"), (3, 1, "user", "x" * 100_000),

@@ -85,8 +85,9 @@ def _shared(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     for first in range(0, int(lengths.max()), COLUMNS):
         rows = np.flatnonzero(lengths > first)
         turns = _block(flat, starts, lengths, rows, first)
-        differs = np.ones((len(rows), turns.shape[1] // 2), bool)
-        differs[1:] = (turns[1:] != turns[:-1]).reshape(len(rows) - 1, -1, 2).any(axis=2)
+        turns = turns.reshape(len(rows), turns.shape[1] // 2, 2)
+        differs = np.ones(turns.shape[:2], bool)
+        differs[1:] = (turns[1:] != turns[:-1]).any(axis=2)
         differs[:, 0] |= changed[rows] | (np.diff(rows, prepend=-2) != 1)
         differs = np.logical_or.accumulate(differs, axis=1)  # from here on a row has nodes of its own
         inside = np.arange(differs.shape[1]) < (lengths[rows] - first)[:, None]

@@ -123,10 +123,13 @@ def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE, clusters: int = CENTROI
     count and cluster; the driver gets one row of counts and the centroids.
     """
     prepare_workers(docs.sparkSession)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    texts = docs.where("text is not null and lang is not null").select("lang", "text")
-    chosen = texts.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= most).drop("place")
-    chosen = saved(chosen, "labelled-languages")
+    texts = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Hashes are spread evenly: the lowest of them hold twice the texts needed, and only these are sorted.
+    share = F.col("texts") / (2 * most)
+    counts = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    lowest = texts.join(counts, "lang").where((share <= 1) | (F.col("hash") < -(2.0**63) + 2.0**64 / share))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = saved(lowest.withColumn("place", place).where(F.col("place") <= most).select("lang", "text"), "labelled-languages")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, having = 0, np.zeros(PLACES)
