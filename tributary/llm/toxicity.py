@@ -5,8 +5,8 @@ A linear scan adds weights up along the text, pays a little for each word
 without weight, and so finds every passage that scores highest in its
 surroundings.  High scores also arise by chance, the more so in long texts;
 extreme-value statistics say how often, and a passage counts by how far it
-beats that.  Two parameters fitted to the labels turn the sum into a
-probability.
+beats that.  Two parameters fitted to the labels turn the logarithm of that sum
+into a probability; the sum itself would let a few very long texts decide both.
 
 Inflected and compound words share the weight of their longest known
 beginning, so the model also covers words that the labelled texts lack.
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import map_batches, prepare_workers, saved, with_column
+from tributary.llm.common import column_of, map_batches, prepare_workers, saved, with_column
 
 #: The model is fitted on at most so many labelled documents.
 LABELLED_DOCUMENTS = 10_000
@@ -34,12 +34,15 @@ LABELLED_DOCUMENTS = 10_000
 PRIOR = 0.1
 #: A beginning needs so many documents to have a weight of its own.
 LEAST_DOCUMENTS = 3
-#: Standard errors and log-odds from which a word counts as toxic.
-LEAST_Z, LEAST_WEIGHT = 2.0, 1.0
+#: Standard errors and log-odds from which a word counts as toxic.  Of the hundreds of
+#: thousands of forms tested, chance alone takes thousands past two errors.
+LEAST_Z, LEAST_WEIGHT = 3.0, 1.0
 #: What a word without weight costs inside a passage.
 GAP = 0.05
 #: Lengths of the beginnings of words that get weights.
 BEGINNINGS = range(9, 3, -1)
+#: Added to the evidence before its logarithm is taken.
+LEAST_EVIDENCE = 0.01
 WORDS = re.compile(r"[^\W_]+")
 
 
@@ -55,7 +58,7 @@ def passages(weights: list[tuple[int, float]], gap: float = GAP) -> list[float]:
     word.  A new word joins earlier passages as long as that makes both better
     than they are alone.
     """
-    found: list[tuple[float, float]] = []  # the running sum before and after each passage
+    found: list[tuple[float, float, int]] = []  # the running sum before and after each passage, and the last one that starts lower
     total, last = 0.0, None
     for place, weight in weights:
         if last is not None:
@@ -64,13 +67,15 @@ def passages(weights: list[tuple[int, float]], gap: float = GAP) -> list[float]:
         left, right = total, total + weight
         total = right
         while True:
-            at = next((i for i in range(len(found) - 1, -1, -1) if found[i][0] < left), None)
-            if at is None or found[at][1] >= right:
-                found.append((left, right))
+            at = len(found) - 1
+            while at >= 0 and found[at][0] >= left:  # whatever stands between starts no lower than found[at]
+                at = found[at][2]
+            if at < 0 or found[at][1] >= right:
+                found.append((left, right, at))
                 break
             left = found[at][0]
             del found[at:]
-    return [right - left for left, right in found]
+    return [right - left for left, right, _ in found]
 
 
 @dataclass
@@ -98,7 +103,7 @@ class Model:
         return sum(float(np.logaddexp(0.0, s - math.log(len(words)))) for s in passages(places))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.log(evidence + LEAST_EVIDENCE) + self.intercept, -30, 30)))
 
 
 def _count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> M
         lambda batches: (pd.DataFrame({"evidence": b["text"].map(model.evidence), "toxic": b["toxic"]}) for b in batches),
         "evidence double, toxic int",
     ).toPandas()
-    x, y = seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float)
+    x, y = np.log(seen["evidence"].to_numpy(float) + LEAST_EVIDENCE), seen["toxic"].to_numpy(float)
     design, theta = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
     for _ in range(50):  # Newton steps; a small penalty keeps separable labels finite
         p = 1 / (1 + np.exp(-np.clip(design @ theta, -30, 30)))
@@ -176,7 +181,7 @@ def scored(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
+            texts = column_of(batch, "text")
             evidence = np.array([model.evidence(text.as_py()) for text in texts], float)
             yield with_column(batch, column, pa.array(model.probability(evidence)))
 
