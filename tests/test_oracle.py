@@ -16,6 +16,9 @@ MODULES = [
     "tributary.plans.silver_reports",
     "tributary.plans.gold_reports",
     "tributary.plans.jobs",
+    "tributary.plans.sales_reports",
+    "tributary.plans.dashboards",
+    "tributary.plans.erasure",
     "tributary.streaming.bronze",
     "tributary.streaming.current_state",
     "tributary.streaming.gold",

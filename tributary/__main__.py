@@ -18,12 +18,15 @@ import argparse
 import datetime as dt
 import inspect
 
-from tributary.plans import feed_reports, gold_reports, jobs, log_reports, silver_reports
+from tributary.plans import dashboards, erasure, feed_reports, gold_reports, jobs, log_reports, sales_reports, schedule, silver_reports
 from tributary.session import build_session
 from tributary.streaming import bronze as bronze_streams
 from tributary.streaming import current_state, gold as gold_streams
 
-MODULES = (feed_reports, log_reports, silver_reports, gold_reports, jobs, bronze_streams, current_state, gold_streams)
+MODULES = (
+    feed_reports, log_reports, silver_reports, gold_reports, sales_reports, dashboards, erasure, jobs, schedule,
+    bronze_streams, current_state, gold_streams,
+)
 
 
 def runnable() -> dict:

@@ -87,6 +87,18 @@ def attribute_tags(image: Column | str) -> Column:
     return F.from_json(image, TAGGED_MAP)
 
 
+def decode_tagged(tags: Column, attribute: str, tag: str) -> Column:
+    """The value that ``attribute`` has under ``tag`` in a map made by :func:`attribute_tags`."""
+    text = tags[attribute][tag]
+    if tag == "N":
+        return F.when(number_is_valid(text), text.try_cast("double"))
+    if tag == "BOOL":
+        return text.try_cast("boolean")
+    if tag == "L":
+        return F.transform(F.from_json(text, "array<map<string,string>>"), lambda element: F.get(F.map_values(element), 0))
+    return text
+
+
 def number_is_valid(text: Column) -> Column:
     """True when an ``N`` value is decimal number text."""
     return text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")

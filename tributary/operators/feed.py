@@ -10,7 +10,8 @@ projections and partially aggregated group-bys, with no Python in the rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tributary.functions.dates import iso_text, partition_parts, ts_literal
 from tributary.functions.images import (
     DECODED_TAGS,
     attribute_tags,
+    decode_tagged,
     decoded_columns,
     number_is_valid,
     parse_image,
@@ -106,41 +108,66 @@ def decode_entity_images(changes: DataFrame, entity: str) -> DataFrame:
 
 
 TAG_TYPES = {"S": T.StringType(), "N": T.DoubleType(), "BOOL": T.BooleanType(), "L": T.ArrayType(T.StringType())}
+#: Columns of a raw log that no attribute may take.
+RESERVED = ("_seq", "_event_name", "_event_timestamp", "_table_name", "table", "year", "month", "day")
 
 
-def found_attributes(changes: DataFrame) -> dict[str, T.DataType]:
-    """Every attribute of the stored images with the type to decode it to.
+class LogColumn(NamedTuple):
+    """A raw-log column and what it holds: the values that an attribute has under one type tag."""
 
-    Known attributes have their declared types.  Others take the type of their
-    most frequent tag; those that only have tags without a decoded form are left
-    out.  Only the list of names and tags reaches the driver.
+    name: str
+    attribute: str
+    tag: str
+
+
+def declared_columns(attributes: Mapping[str, T.DataType] | None = None) -> list[LogColumn]:
+    """A column for each attribute, by default the known ones, with the tag of its declared type."""
+    tags = {kind.simpleString(): tag for tag, kind in TAG_TYPES.items()}
+    attributes = all_attributes() if attributes is None else attributes
+    return [LogColumn(name, name, tags[kind.simpleString()]) for name, kind in attributes.items() if name not in RESERVED]
+
+
+def found_columns(changes: DataFrame, known: Sequence[LogColumn] = ()) -> list[LogColumn]:
+    """Columns for every attribute and decodable tag of the stored images.
+
+    ``known`` columns of earlier runs (the declared ones without any) keep their
+    meaning, so a column never changes its type.  A new attribute gets a column
+    of its own name.  Where that name is taken, by another tag of the attribute
+    or a name that differs in case only, the tag is added to it.  Only the list
+    of names and tags reaches the driver.
     """
-    tags = filter_changes(changes).select(F.explode(attribute_tags(F.col("new_image"))).alias("name", "value"))
-    counts = tags.select("name", F.explode(F.map_keys("value")).alias("tag")).groupBy("name", "tag").count()
-    found = dict(all_attributes())
-    taken = {name.lower() for name in found}
-    for row in counts.where(F.col("tag").isin(*TAG_TYPES)).orderBy(F.desc("count"), "name", "tag").collect():
-        if row["name"].lower() not in taken:
-            taken.add(row["name"].lower())
-            found[row["name"]] = TAG_TYPES[row["tag"]]
-    return found
+    columns = list(known) or declared_columns()
+    taken = {c.name.lower() for c in columns} | set(RESERVED)
+    held = {(c.attribute, c.tag) for c in columns}
+    tags = filter_changes(changes).select(F.explode(attribute_tags(F.col("new_image"))).alias("attribute", "value"))
+    counts = tags.select("attribute", F.explode(F.map_keys("value")).alias("tag")).groupBy("attribute", "tag").count()
+    for row in counts.where(F.col("tag").isin(*TAG_TYPES)).orderBy(F.desc("count"), "attribute", "tag").collect():
+        if (row["attribute"], row["tag"]) not in held:
+            name = row["attribute"]
+            if name.lower() in taken:
+                name += f"_{row['tag']}"
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns.append(LogColumn(name, row["attribute"], row["tag"]))
+    return columns
 
 
 def to_bronze(
     changes: DataFrame,
     run_ts: dt.datetime | Column,
-    attributes: Mapping[str, T.DataType] | None = None,
+    columns: Sequence[LogColumn] | Mapping[str, T.DataType] | None = None,
 ) -> DataFrame:
     """Raw-log rows: kept records, metadata stamped with ``run_ts``, images decoded.
 
     Columns: ``_seq, _event_name, _event_timestamp, _table_name``, the decoded
-    attributes, then the zero-padded ingest date ``year, month, day``.
-    Metadata columns always win over attributes of the same name.  ``run_ts``
-    may be a column, e.g. ``localtimestamp()`` for a per-micro-batch stamp.
+    attributes (``columns``, or attribute names with their types; by default the
+    declared ones), then the zero-padded ingest date ``year, month, day``.  ``run_ts`` may be a column, e.g.
+    ``localtimestamp()`` for a per-micro-batch stamp.
     """
-    attributes = dict(attributes or all_attributes())
-    for name in ("_seq", "_event_name", "_event_timestamp", "_table_name", "year", "month", "day"):
-        attributes.pop(name, None)
+    columns = declared_columns(columns) if columns is None or isinstance(columns, Mapping) else columns
+    attributes = {c.name: TAG_TYPES[c.tag] for c in columns if c.name == c.attribute}
+    others = [c for c in columns if c.name != c.attribute]
     stamp = run_ts if isinstance(run_ts, Column) else ts_literal(run_ts)
     kept = filter_changes(changes).select(
         F.col("seq").alias("_seq"),
@@ -148,6 +175,7 @@ def to_bronze(
         iso_text(stamp).alias("_event_timestamp"),
         table_name("source_arn").alias("_table_name"),
         parse_image(F.col("new_image"), attributes).alias("_image"),
+        *([attribute_tags(F.col("new_image")).alias("_tags")] if others else []),
     )
     return kept.select(
         "_seq",
@@ -155,6 +183,7 @@ def to_bronze(
         "_event_timestamp",
         "_table_name",
         *decoded_columns(F.col("_image"), attributes),
+        *[decode_tagged(F.col("_tags"), c.attribute, c.tag).alias(c.name) for c in others],
         *partition_parts(stamp),
     )
 

@@ -237,3 +237,33 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "customers", size.alias("cohort_size"),
         (F.col("customers") / size).alias("retention"),
     )
+
+
+#: Size of customer sketches: a standard error of 0.8 %.
+SKETCH_SIZE = 14
+
+
+def daily_customers(orders: DataFrame) -> DataFrame:
+    """A mart of customer sketches per order date and region, null region included.
+
+    Sketches of any days and regions can be merged, and a customer found in
+    several of them counts once.
+    """
+    # An empty id is a customer too, but sketches pass over empty texts.
+    customer = F.concat(F.lit("="), F.col("customerid"))
+    rows = dated_orders(orders).select("order_date", F.col("customer_region").alias("region"), customer.alias("customer"))
+    return rows.groupBy("order_date", "region").agg(F.hll_sketch_agg("customer", SKETCH_SIZE).alias("customers"))
+
+
+def customer_reach(mart: DataFrame, windows: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Distinct customers over trailing windows per order date and region, from :func:`daily_customers`.
+
+    Rows with a null region stand for all orders.  A window of n days also
+    holds the row's own date.
+    """
+    regions = mart.where("region is not null").withColumn("overall", F.lit(False))
+    whole = mart.groupBy("order_date").agg(F.hll_union_agg("customers").alias("customers"))
+    both = regions.unionByName(whole.withColumns({"region": F.lit(None).cast("string"), "overall": F.lit(True)}))
+    by_day = Window.partitionBy("overall", "region").orderBy(F.unix_date("order_date"))
+    reach = lambda n: F.hll_sketch_estimate(F.hll_union_agg("customers").over(by_day.rangeBetween(-n, 0)))
+    return both.select("order_date", "region", *[reach(n).alias(f"customers_{n}d") for n in windows])

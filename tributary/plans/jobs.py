@@ -12,7 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +31,23 @@ from tributary.sources.tables import bronze_log, change_records, daily_sales_his
 
 log = logging.getLogger(__name__)
 
+T_ = TypeVar("T_")
 ENTITY_KEYS = {"orders": "OrderID", "products": "ProductID", "customers": "CustomerID"}
 PROCESSED_SCHEMA = T.StructType([T.StructField("_file", T.StringType())])
 
 
 def ingest_changes(
-    changes: DataFrame, logs: str, run_ts: dt.datetime, attributes: dict[str, T.DataType] | None = None
+    changes: DataFrame, logs: str, run_ts: dt.datetime, columns: Sequence[feed.LogColumn] | None = None
 ) -> int:
     """Bronze ingest: keep inserts and modifies with an image, decode them, stamp
     metadata and append date-partitioned snappy Parquet, one log per table.
 
-    Without ``attributes`` every attribute that the images hold is decoded.
+    Without ``columns`` every attribute that the images hold is decoded, each into
+    the column that earlier runs under ``logs`` gave it.
     Returns the number of records written, counted by an observation on the
     write itself rather than by a second pass.
     """
-    attributes = attributes or feed.found_attributes(changes)
-    rows = feed.to_bronze(changes, run_ts, attributes)
+    rows = feed.to_bronze(changes, run_ts, columns or logstore.log_columns(changes, logs))
     written = Observation("bronze_ingest")
     logstore.write_logs(rows.observe(written, F.count(F.lit(1)).alias("rows")), logs)
     try:
@@ -99,6 +103,37 @@ class CurrentState:
         return VersionedTable(self.spark, f"{self.root}/_processed_files", PROCESSED_SCHEMA)
 
 
+def together(*jobs: Callable[[], T_]) -> list[T_]:
+    """Run independent Spark jobs at the same time, so that small ones don't leave cores idle.
+
+    All are waited for; the first error is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]
+
+
+def merge_logs(state: CurrentState, logs: dict[str, DataFrame], run_ts: dt.datetime) -> None:
+    """Merge the last change per key of each entity's log rows into the current state.
+
+    Customers go first, as orders take their name and region.  Merging the same
+    rows again changes nothing, so a run that failed can be repeated.
+    """
+    batches = f"{state.root}/_batches/{uuid.uuid4().hex[:12]}"
+    shaped = {
+        "customers": lambda rows: ops.customer_batch(rows, run_ts),
+        "orders": lambda rows: ops.order_batch(rows, state.read("customers"), run_ts),
+        "products": lambda rows: ops.product_batch(rows, run_ts),
+    }
+
+    def merge(*entities: str) -> None:
+        for entity in entities:
+            if entity in logs:
+                batch = staged(shaped[entity](logs[entity]), f"{batches}/{entity}")
+                state.table(entity).commit(ops.upsert(state.read(entity), batch, schemas.SILVER_KEYS[entity]))
+
+    together(lambda: merge("customers", "orders"), lambda: merge("products"))
+
+
 def refresh_silver(
     state: CurrentState,
     logs: dict[str, DataFrame],
@@ -113,15 +148,17 @@ def refresh_silver(
 
     Files are told apart by name, not by time: a slow writer may publish a file
     that is older than one already read.  ``since`` reads the files modified
-    after it instead, processed or not.  ``first_run_lookback`` limits a first
-    run to files modified within that span before ``run_ts``.
+    after it instead, processed or not; older files stay for a later run.
+    ``first_run_lookback`` limits a first run to files modified within that span
+    before ``run_ts`` and leaves older ones out for good.
     Entities without new rows are skipped, and a rerun with no new files
     changes nothing.  Returns per-entity counts: files and rows read, keys
     after keeping the last change.
     """
     processed = state.processed()
     first_run = processed.latest_path() is None
-    if since is None and first_run and first_run_lookback is not None:
+    skip_older = since is None and first_run and first_run_lookback is not None
+    if skip_older:
         since = run_ts - first_run_lookback
     new = {}
     summaries = []
@@ -145,19 +182,10 @@ def refresh_silver(
     counts = {
         row["entity"]: {k: int(row[k]) for k in ("files_read", "rows_read", "keys_after_dedup")} for row in combined.collect()
     }
-    batches = f"{state.root}/_batches/{uuid.uuid4().hex[:12]}"
-    if counts.get("customers", {}).get("rows_read"):
-        batch = staged(ops.customer_batch(new["customers"], run_ts), f"{batches}/customers")
-        state.table("customers").commit(ops.upsert(state.read("customers"), batch, "customerid"))
-    if counts.get("orders", {}).get("rows_read"):
-        batch = staged(ops.order_batch(new["orders"], state.read("customers"), run_ts), f"{batches}/orders")
-        state.table("orders").commit(ops.upsert(state.read("orders"), batch, "orderid"))
-    if counts.get("products", {}).get("rows_read"):
-        batch = staged(ops.product_batch(new["products"], run_ts), f"{batches}/products")
-        state.table("products").commit(ops.upsert(state.read("products"), batch, "productid"))
+    merge_logs(state, {entity: rows for entity, rows in new.items() if counts[entity]["rows_read"]}, run_ts)
     if first_run or any(count["files_read"] for count in counts.values()):
         files = processed.read()
-        for rows in logs.values() if first_run else new.values():
+        for rows in logs.values() if skip_older else new.values():
             files = files.unionByName(rows.select("_file"))
         processed.commit(files.where("_file is not null").distinct())
     log.info("silver refresh counts %s", counts)
@@ -215,12 +243,12 @@ def refresh_gold(
         "product_performance": (gold.product_snapshot(products, run_ts), schemas.PRODUCT_PERFORMANCE),
         "key_metrics": (gold.key_metrics(orders, as_of, run_ts), schemas.KEY_METRICS),
     }
-    staged = {}
-    for name, (df, schema) in marts.items():
-        sort_by = ("order_date",) if "order_date" in schema.names else ()
-        table = VersionedTable(spark, f"{marts_root}/{name}", schema, sort_by=sort_by)
-        staged[name] = (table, table.stage(df))
-    return {name: table.publish(path) for name, (table, path) in staged.items()}
+    tables = {
+        name: VersionedTable(spark, f"{marts_root}/{name}", schema, sort_by=("order_date",) if "order_date" in schema.names else ())
+        for name, (_, schema) in marts.items()
+    }
+    written = together(*[lambda name=name: tables[name].stage(marts[name][0]) for name in marts])
+    return {name: tables[name].publish(path) for name, path in zip(marts, written)}
 
 
 def gold_refresh(
@@ -265,7 +293,7 @@ def cdc_to_gold(
     as_of = resolve_as_of(as_of, run_ts)
     root = run_folder(spark, "cdc_to_gold")
     logs = f"{root}/bronze"
-    ingest_changes(changes, logs, run_ts)
+    ingest_changes(changes, logs, run_ts, feed.declared_columns())
     entity_logs = {
         entity: logstore.read_entity_logs(spark, logs, entity) for entity in ("customers", "orders")
     }

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary import schemas
+from tributary.operators.feed import TAG_TYPES, LogColumn, found_columns
+from tributary.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +63,31 @@ def write_logs(rows: DataFrame, logs: str, mode: str = "append") -> None:
     )
 
 
+#: Beside the logs stands what their columns hold, so that they mean the same in every run.
+COLUMN_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LogColumn._fields])
+
+
+def log_columns(changes: DataFrame, logs: str) -> list[LogColumn]:
+    """Columns of the logs under ``logs``, with new ones for what ``changes`` holds besides; remembers them."""
+    table = VersionedTable(changes.sparkSession, f"{logs}/_columns", COLUMN_SCHEMA)
+    known = stored_columns(changes.sparkSession, logs)
+    columns = found_columns(changes, known)
+    if columns != known:
+        rows = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in c._asdict().items()]) for c in columns])
+        table.commit(changes.sparkSession.range(1).select(F.inline(rows)).coalesce(1))
+    return columns
+
+
+def stored_columns(spark: SparkSession, logs: str) -> list[LogColumn]:
+    """What the columns of the logs under ``logs`` hold, in the order they were added; empty before the first run."""
+    return [LogColumn(*row) for row in VersionedTable(spark, f"{logs}/_columns", COLUMN_SCHEMA).read().collect()]
+
+
+def column_schema(columns: Sequence[LogColumn]) -> T.StructType:
+    """Read schema of logs with these columns."""
+    return log_read_schema({c.name: TAG_TYPES[c.tag] for c in columns})
+
+
 def utc_instant(value: dt.datetime) -> Column:
     """A zone-free UTC wall-clock time as an instant, for file modification times."""
     return F.lit(value.isoformat() + "Z").cast("timestamp")

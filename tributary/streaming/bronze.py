@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,26 @@ from tributary.operators import feed
 from tributary.plans.clock import newest
 from tributary.plans.jobs import read_ingested
 from tributary.sources.feed import read_feed
-from tributary.sources.logs import LOG_PARTITIONS, TABLE_PARTITION
+from tributary.sources.logs import LOG_PARTITIONS, TABLE_PARTITION, log_columns
 from tributary.sources.store import run_folder
-from tributary.sources.tables import stream_table, table_path
+from tributary.sources.tables import change_records, stream_table, table_path
 from tributary.streaming.runner import run_available
 
 
 def bronze_writer(
-    changes: DataFrame, logs: str, checkpoint: str, run_ts: dt.datetime | Column | None = None
+    changes: DataFrame, logs: str, checkpoint: str, run_ts: dt.datetime | Column | None = None,
+    columns: Sequence[feed.LogColumn] | None = None,
 ) -> DataStreamWriter:
     """Stream of raw-log rows into the partitioned logs under ``logs``.
 
     The file sink commits each micro-batch in its own metadata log, so a
     restarted query neither loses nor repeats rows.  Without ``run_ts`` each
-    micro-batch is stamped with its own start time.
+    micro-batch is stamped with its own start time.  A stream needs its columns up
+    front: :func:`tributary.sources.logs.log_columns` finds them in the records
+    there are when it starts; without ``columns`` only declared attributes are kept.
     """
     stamp = run_ts if run_ts is not None else F.localtimestamp()
-    rows = feed.to_bronze(changes, stamp).withColumn(TABLE_PARTITION, F.col("_table_name"))
+    rows = feed.to_bronze(changes, stamp, columns).withColumn(TABLE_PARTITION, F.col("_table_name"))
     return (
         rows.writeStream.format("parquet")
         .option("path", logs)
@@ -50,7 +54,8 @@ def bronze_ingest_stream(
     root = run_folder(spark, "bronze_stream")
     for _ in range(2):
         changes = stream_table(spark, tables, "change_records", schemas.CHANGE_RECORD, max_files_per_trigger)
-        run_available(bronze_writer(changes, f"{root}/logs", f"{root}/checkpoint", run_ts))
+        columns = log_columns(change_records(spark, tables), f"{root}/logs")
+        run_available(bronze_writer(changes, f"{root}/logs", f"{root}/checkpoint", run_ts, columns))
     return read_ingested(spark, f"{root}/logs")
 
 
