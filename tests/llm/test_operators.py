@@ -411,3 +411,12 @@ def test_lists_within_a_main_text_belong_to_it(spark):
     for entry, count, name in ((item, 8, "Item"), (link, 1, "Source"), (link, 3, "Source"), (link, 60, "Source")):
         blocks = model.text(page(f"<ul>{''.join(map(entry, range(count)))}</ul>")).split("\n\n")
         assert blocks[0] == "Title" and blocks[2:] == [f"{name} {i}" for i in range(count)]
+
+
+def test_near_copies_without_an_id_of_their_own(spark):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join([*words, str(i)]) for i in range(4)]
+    for ids, left in (([None] * 4, 1), ([1, 1, 1, 2], 1), ([None, 3, None, 3], 1)):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        rows = near_copies.drop_near_copies(docs).collect()
+        assert len(rows) == left and rows[0].doc_id == min((i for i in ids if i), default=None)

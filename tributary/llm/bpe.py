@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tributary.llm.common import map_batches, with_column
+from tributary.llm.common import column_of, map_batches, with_column
 from tributary.llm.hashing import Table, mixed, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
@@ -251,7 +251,7 @@ def read_ranks(path: str) -> bytes:
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
+    return T.StructType([f for f in df.schema.fields if f.name.lower() != name.lower()] + [T.StructField(name, kind)])
 
 
 def encoded(docs: DataFrame, rank_file: bytes) -> DataFrame:
@@ -260,7 +260,7 @@ def encoded(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(rank_file)
         for batch in rows:
-            texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
+            texts = [t or "" for t in column_of(batch, "text").to_pylist()]
             for part in batches(np.fromiter(map(len, texts), np.int64, len(texts))):
                 ids, counts = vocabulary.encode(texts[part])
                 offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
@@ -276,7 +276,7 @@ def decoded(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def decode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(rank_file)
         for batch in rows:
-            lists = batch.column(batch.schema.get_field_index("ids"))
+            lists = column_of(batch, "ids")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             for part in batches(counts):
                 ids = lists.slice(part.start, part.stop - part.start).flatten().to_numpy(zero_copy_only=False)

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,6 +65,21 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def sets_aside(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator use names that start with ``_`` for its own columns, whatever columns its table has.
+
+    Columns of such names have others while the operator works on the table.
+    """
+
+    @wraps(operator)
+    def safe(docs: DataFrame, *args, **options) -> DataFrame:
+        aside = {c: unused(docs, f"aside_{i}") for i, c in enumerate(docs.columns) if c.startswith("_")}
+        done = operator(docs.withColumnsRenamed(aside) if aside else docs, *args, **options)
+        return done.withColumnsRenamed({new: old for old, new in aside.items()}) if aside else done
+
+    return safe
+
+
 def column_of(batch: pa.RecordBatch, name: str) -> pa.Array:
     """The column of that name in any case, as Spark finds it."""
     return batch.column([n.lower() for n in batch.schema.names].index(name.lower()))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import text_of
+from tributary.llm.common import sets_aside, text_of
 from tributary.llm.license_wordings import SENTENCES, TITLES
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -127,6 +127,7 @@ def _places(words: Column, rule: Column) -> Column:
     )
 
 
+@sets_aside
 def scanned(docs: DataFrame) -> DataFrame:
     """Add the licence notices found in each text.
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.common import saved, text_of, with_totals_before, word_count
+from tributary.llm.common import saved, sets_aside, text_of, with_totals_before, word_count
 
 #: The draw is uniform over this many bins.
 DRAW_BINS = 1024
@@ -92,6 +92,7 @@ def rates(docs: DataFrame, size: Column, weights: Sequence[int], max_repeats: in
     )
 
 
+@sets_aside
 def with_copies(
     docs: DataFrame,
     size: Column | None = None,

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import map_batches, prepare_workers, with_column
+from tributary.llm.common import column_of, map_batches, prepare_workers, with_column
 
 #: Labelled pages that the model is fitted on, at most.
 LABELLED_PAGES = 2000
@@ -45,6 +45,9 @@ AROUND = set(
     " pager pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that start or end like this tell of a state (has-sidebar, comments-open), and longer ones are titles.
+STATES = set("has no not with without is show hide hidden open closed on off enabled disabled".split())
+NAME_WORDS = 3
 #: Words that name the main text.
 MAIN = set("article content entry main post story".split())
 #: The most that one sign other than these names can say (in log-odds).
@@ -60,15 +63,36 @@ class Page:
     parents: list[int] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
     names: list[set[str]] = field(default_factory=list)
+    around: list[bool] = field(default_factory=list)
     pieces: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+def is_around(tag: str, names: list[str], in_main: bool) -> bool:
+    """Whether an element's tag, or a name of its own, says that it is a part around a main text.
+
+    No name says so of the page as a whole or of a ``main`` element.  Of an
+    ``article``, which may also hold a comment, only the first word of a name can.
+    A header within an article or main text belongs to it.
+    """
+    if tag in ("html", "body", "main"):
+        return False
+    if tag in AROUND and not (tag == "header" and in_main):
+        return True
+    for name in names:
+        words = [w for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())]
+        if words and len(words) <= NAME_WORDS and not {words[0], words[-1]} & STATES and AROUND & set(words[:1] if tag == "article" else words):
+            return True
+    return False
+
+
 class _Reader(HTMLParser):
     """Builds a :class:`Page`; forgives tags that are left open or never opened."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.block = Page(), [], 0
+        self.open_tags: Counter = Counter()
+        self.open_blocks: list[int] = []  # places in ``open``
         self._enter("", [])
 
     def _enter(self, tag, attributes):
@@ -77,19 +101,26 @@ class _Reader(HTMLParser):
         page.parents.append(self.open[-1] if self.open else -1)
         page.tags.append(tag)
         page.names.append(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())))
+        page.around.append(is_around(tag, words.split(), self.open_tags["article"] + self.open_tags["main"] > 0))
         self.open.append(len(page.tags) - 1)
+        self.open_tags[tag] += 1
+        if tag in BLOCKS:
+            self.open_blocks.append(len(self.open) - 1)
 
     def _leave(self, tags):
         """End the innermost open element of these tags, and all within it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.page.tags[self.open[depth]] in tags:
-                del self.open[depth:]
-                return
+        if any(self.open_tags[tag] for tag in tags):
+            tag = None
+            while tag not in tags:
+                tag = self.page.tags[self.open.pop()]
+                self.open_tags[tag] -= 1
+            while self.open_blocks and self.open_blocks[-1] >= len(self.open):
+                self.open_blocks.pop()
 
     def handle_starttag(self, tag, attributes):
         if tag in BLOCKS:
             self.block += 1
-            inner = next((self.page.tags[n] for n in reversed(self.open) if self.page.tags[n] in BLOCKS), "")
+            inner = self.page.tags[self.open[self.open_blocks[-1]]] if self.open_blocks else ""
             if inner == "p" or inner in ENDS.get(tag, ()):
                 self._leave({inner})
         if tag in VOID:
@@ -141,15 +172,13 @@ def marked_content(page: Page) -> list[int] | None:
         return None
     labels = [0] * len(page.tags)
     for node in range(1, len(page.tags)):
-        around = (page.names[node] | {page.tags[node]}) & AROUND
-        labels[node] = int(not around and (page.tags[node] in ("article", "main") or labels[page.parents[node]]))
+        labels[node] = int(not page.around[node] and (page.tags[node] in ("article", "main") or labels[page.parents[node]]))
     return labels
 
 
 def parts(page: Page) -> tuple[list[bool], list[bool]]:
     """Which elements are named as something around a main text, and which as one."""
-    named = [names | {tag} for names, tag in zip(page.names, page.tags)]
-    return [bool(n & AROUND) for n in named], [bool(n & MAIN) for n in named]
+    return page.around, [bool((names | {tag}) & MAIN) for names, tag in zip(page.names, page.tags)]
 
 
 @dataclass
@@ -252,7 +281,7 @@ def extracted(pages: DataFrame, model: Model) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html = batch.column(batch.schema.get_field_index("html"))
+            html = column_of(batch, "html")
             yield with_column(batch, "text", pa.array([model.text(page.as_py()) for page in html], pa.string()))
 
     return map_batches(pages, extract, schema)

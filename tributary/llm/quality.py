@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import SPACE, WORD, saved, text_of
+from tributary.llm.common import SPACE, WORD, saved, sets_aside, text_of
 
 #: Rows that rules are measured on; they set the order of the rules, never the verdict.
 SAMPLE_ROWS = 2000
@@ -66,6 +66,7 @@ def _joined(step: int) -> Column:
     return F.transform("_hashes", lambda h, i: F.xxhash64(h, F.get("_hashes", i + step)))
 
 
+@sets_aside
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long).
 
@@ -107,6 +108,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_by_hash", "_again")
 
 
+@sets_aside
 def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to each document.
 

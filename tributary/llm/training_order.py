@@ -32,6 +32,8 @@ SHARD_SLOTS = 4096
 #: Records are read from a shard so many at a time.
 READ_SLOTS = 512
 ROUNDS = 4
+#: Numbers outside the count are enciphered so many times in one go; few need more.
+WALK = 64
 PACKED = T.StructType([
     T.StructField("part", T.IntegerType()),
     T.StructField("place", T.LongType()),
@@ -102,31 +104,36 @@ def packed(documents: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS, voc
     return map_batches(documents.select("doc_id", "ids"), pack, PACKED)
 
 
-def permuted(index: Column, count: int, key: int) -> Column:
-    """The slot of ``index`` in a keyed permutation of 0 to ``count`` - 1.
-
-    The cipher's domain is less than four times ``count``, so a number is
-    enciphered four times on average; the walk always ends, since it started
-    inside.
-    """
-    bits = max(1, ((count - 1).bit_length() + 1) // 2)
+def cipher(x: Column, bits: int, key: int) -> Column:
+    """A keyed permutation of the numbers of 2 * ``bits`` bits: a Feistel network over their halves."""
     mask = (1 << bits) - 1
+    pair = F.struct(F.shiftright(x, bits).alias("left"), x.bitwiseAND(F.lit(mask)).alias("right"))
+    turns = F.sequence(F.lit(1), F.lit(ROUNDS))
+    step = lambda p, t: F.struct(
+        p["right"].alias("left"),
+        p["left"].bitwiseXOR(F.xxhash64(p["right"], F.lit(key), t).bitwiseAND(F.lit(mask))).alias("right"),
+    )
+    return F.aggregate(turns, pair, step, lambda p: F.shiftleft(p["left"], bits).bitwiseOR(p["right"]))
 
-    def cipher(x: Column) -> Column:
-        pair = F.struct(F.shiftright(x, bits).alias("left"), x.bitwiseAND(F.lit(mask)).alias("right"))
-        turns = F.sequence(F.lit(1), F.lit(ROUNDS))
-        step = lambda p, t: F.struct(
-            p["right"].alias("left"),
-            p["left"].bitwiseXOR(F.xxhash64(p["right"], F.lit(key), t).bitwiseAND(F.lit(mask))).alias("right"),
-        )
-        return F.aggregate(turns, pair, step, lambda p: F.shiftleft(p["left"], bits).bitwiseOR(p["right"]))
 
-    walk = F.sequence(F.lit(1), F.lit(64))
-    once = cipher(index)
-    return F.aggregate(walk, once, lambda x, _: F.when(x < count, x).otherwise(cipher(x)))
+def permuted(numbers: DataFrame, index: Column, count: int, key: int, steps: int = WALK) -> Column:
+    """The slot of each ``index`` of ``numbers`` in a keyed permutation of 0 to ``count`` - 1.
+
+    The cipher's domain is less than four times ``count``.  A number that it
+    takes outside is enciphered again until it is inside, which it started out
+    as: four times on average.  After ``steps`` times the few that are still
+    outside are looked for, and all go on until there are none.
+    """
+    bits = max(1, ((count - 1).bit_length() + 1) // 2)
+    inside = lambda x, _: F.when(x < count, x).otherwise(cipher(x, bits, key))
+    walked = lambda x: F.aggregate(F.sequence(F.lit(1), F.lit(steps)), x, inside)
+    slot = walked(cipher(index, bits, key))
+    while not numbers.where(slot >= count).isEmpty():
+        slot = walked(slot)
+    return slot
 
 
-def ordered(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+def ordered(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS, steps: int = WALK) -> DataFrame:
     """Give packed sequences their slot, shard and byte offset, sorted by slot.
 
     Every sequence gets one slot, from 0 without gaps.  Partitions are ranges
@@ -137,8 +144,8 @@ def ordered(sequences: DataFrame, key: int = 1, shard_slots: int = SHARD_SLOTS)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"))
     count = rows.count()
-    slot = permuted(F.col("_before") + F.col("place"), max(count, 1), key)
-    placed = rows.join(F.broadcast(offsets), "part").withColumn("slot", slot)
+    numbered = rows.join(F.broadcast(offsets), "part")
+    placed = numbered.withColumn("slot", permuted(numbered, F.col("_before") + F.col("place"), max(count, 1), key, steps))
     placed = placed.select(
         "slot",
         F.floor(F.col("slot") / shard_slots).cast("int").alias("shard"),
