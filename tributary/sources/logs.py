@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary import schemas
-from tributary.operators.feed import TAG_TYPES, LogColumn, found_columns
+from tributary.operators.feed import TAG_TYPES, LogColumn, declared_columns, found_columns
 from tributary.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -79,8 +79,9 @@ def log_columns(changes: DataFrame, logs: str) -> list[LogColumn]:
 
 
 def stored_columns(spark: SparkSession, logs: str) -> list[LogColumn]:
-    """What the columns of the logs under ``logs`` hold, in the order they were added; empty before the first run."""
-    return [LogColumn(*row) for row in VersionedTable(spark, f"{logs}/_columns", COLUMN_SCHEMA).read().collect()]
+    """What the columns of the logs under ``logs`` hold, in the order they were added: the declared ones at least."""
+    rows = VersionedTable(spark, f"{logs}/_columns", COLUMN_SCHEMA).read().collect()
+    return [LogColumn(*row) for row in rows] or declared_columns()
 
 
 def column_schema(columns: Sequence[LogColumn]) -> T.StructType:
