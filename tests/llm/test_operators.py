@@ -280,6 +280,20 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r["component_id"], r["n_links"] == links[r["doc_id"]]) for r in found} == {(0, True)}
 
 
+def test_only_shingles_that_texts_share_are_shuffled_by_name(spark, monkeypatch):
+    received = []
+    grouped = near_copies.candidates
+    monkeypatch.setattr(near_copies, "candidates", lambda postings: received.append(postings.count()) or grouped(postings))
+    alone = [(i, " ".join(f"w{i}x{k}" for k in range(400))) for i in range(40)]
+    near = [(100 + i, " ".join([*(f"common{k}" for k in range(100)), f"end{i}"])) for i in range(3)]
+    copies = [(200 + i, text.upper()) for i, text in alone[:5]]
+    found = near_copies.near_copies(spark.createDataFrame([*alone, *near, *copies], "doc_id long, text string")).collect()
+    expected = {i: (i, 0) for i, _ in alone} | {i: (100, 2) for i, _ in near} | {i: (i - 200, 1) for i, _ in copies}
+    expected |= {i: (i, 1) for i in range(5)}
+    assert {r["doc_id"]: (r["component_id"], r["n_links"]) for r in found} == expected
+    assert 3 * 25 <= received[0] <= 3 * 97 + 40 * 396 // 10  # a tenth of the others for false alarms
+
+
 def rank_file() -> bytes:
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
