@@ -233,6 +233,18 @@ def test_tolerant_read_skips_a_damaged_file(spark, scratch):
     assert [r["_source_file"].endswith(damaged) for r in skipped.collect()] == [True]
 
 
+def test_naming_skipped_files_does_not_read_the_log_again(spark, scratch):
+    from tributary.plans.log_reports import read_tolerant
+
+    good = spark.createDataFrame([(1, "a")], "_seq long, OrderID string")
+    good.coalesce(1).write.parquet(f"{scratch}/log/part=1")
+    with open(f"{scratch}/log/part=1/damaged.parquet", "wb") as handle:
+        handle.write(b"made up for the test: not a parquet file")
+    _, skipped = read_tolerant(spark, f"{scratch}/log", good.schema)
+    assert [os.path.basename(r["_source_file"]) for r in skipped.collect()] == ["damaged.parquet"]
+    assert not [file for file in skipped.inputFiles() if f"{scratch}/log/" in file]
+
+
 def test_gold_refresh_publishes_nothing_when_one_mart_fails(spark, scratch):
     from tributary.plans.jobs import refresh_gold
     from tributary.sources.store import VersionedTable

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tributary.functions.dates import ts_literal
 from tributary.operators import audits, history
 from tributary.plans.clock import newest_iso
 from tributary.sources.logs import balanced, date_range_filter
-from tributary.sources.store import VersionedTable, run_folder
+from tributary.sources.store import VersionedTable, run_folder, staged
 from tributary.sources.tables import bronze_log, change_records, silver
 
 log = logging.getLogger(__name__)
@@ -300,6 +301,18 @@ def files_per_partition(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy(*schemas.PARTITION_COLUMNS).agg(F.count_distinct("file").alias("files"))
 
 
+@contextmanager
+def many_folders_a_task(spark: SparkSession) -> Iterator[None]:
+    """List folders in a few tasks per core; Spark's default is a task for each of up to 10,000 folders."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
     """Rows of the readable Parquet files under ``path`` and the files skipped.
 
@@ -307,8 +320,14 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
     never retried.  A listed file that yields no row is skipped unless it is a
     valid, empty Parquet file: only those few candidates are read as bytes to
     check the Parquet magic number at both ends.  The listing itself uses the
-    binary-file source without reading contents.
+    binary-file source without reading contents.  The names of skipped files are
+    written to a run folder, so that using them doesn't open the log's files again.
     """
+    with many_folders_a_task(spark):
+        return _rows_and_skipped(spark, path, schema)
+
+
+def _rows_and_skipped(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
     rows = (
         spark.read.schema(schema)
         .option("ignoreCorruptFiles", "true")
@@ -325,7 +344,7 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
         .select(F.col("path").alias("_source_file"))
     )
     read_files = rows.select("_source_file").distinct()
-    candidates = listed.join(read_files, "_source_file", "left_anti")
+    candidates = staged(listed.join(read_files, "_source_file", "left_anti"), run_folder(spark, "files-without-rows"))
     paths = [r["_source_file"] for r in candidates.collect()]
     if not paths:
         return rows, candidates
@@ -335,7 +354,8 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> tuple[DataFrame, Da
         F.substring("content", -4, 4) == magic
     )
     empty_but_valid = contents.where(valid).select(F.col("path").alias("_source_file"))
-    return rows, candidates.join(empty_but_valid, "_source_file", "left_anti")
+    skipped = candidates.join(empty_but_valid, "_source_file", "left_anti")
+    return rows, staged(skipped, run_folder(spark, "skipped-files"))
 
 
 def warn_skipped(skipped: DataFrame) -> None:
