@@ -49,7 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = bpe.decoded(bpe.encoded(docs, ranks), ranks)
+    tokens = bpe.round_trip(docs, ranks)
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("decodes"))
 

@@ -309,6 +309,13 @@ def test_token_ids_equal_the_library_and_decode(docs, nothing):
     assert bpe.encoded(nothing, rank_file()).count() == 0
 
 
+def test_round_trip_equals_both_steps(docs):
+    both = bpe.round_trip(docs, rank_file())
+    steps = bpe.decoded(bpe.encoded(docs, rank_file()), rank_file())
+    assert both.schema == steps.schema
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, steps.collect()))
+
+
 def test_pieces_of_random_characters():
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file().splitlines())}
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

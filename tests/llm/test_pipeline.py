@@ -23,3 +23,10 @@ def test_pipeline_stages(spark, odd_tables):
         docs = left
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, odd_tables)
     assert tokens.agg(F.min("decodes")).first()[0] and tokens.count() == docs.count()
+
+
+def test_tokens_take_one_python_worker_per_task(spark, odd_tables, capsys):
+    import corpus_pipeline
+
+    corpus_pipeline.tokenized(spark, spark.read.parquet(f"{odd_tables}/documents.parquet"), odd_tables).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
